@@ -19,7 +19,6 @@ LOST_STATUS = 143
 # Ad sources of the time-to-lead report.
 AD_SOURCES = ("yandex", "vk", "telegram")
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def col(c: str | Column) -> Column:
@@ -44,7 +43,8 @@ def is_sale(reason: str | Column = "closing_reason", status: str | Column = "sta
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a zoneless timestamp, independent of the
     session time zone."""
-    return ((col(ts) - _EPOCH).cast("decimal(20,6)") * 1_000_000).cast("long")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return ((col(ts) - epoch).cast("decimal(20,6)") * 1_000_000).cast("long")
 
 
 def interval_hours(interval: Column) -> Column:

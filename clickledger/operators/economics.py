@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.columns import monday_of, rounded_ratio, week_block_text
 
-_ZERO = F.lit(0)
 
 
 def _conversion(mart: DataFrame, keys: list[str]) -> DataFrame:
@@ -19,7 +18,7 @@ def _conversion(mart: DataFrame, keys: list[str]) -> DataFrame:
             F.sum("purchases_count").alias("_p")]
     agg = mart.groupBy(*keys).agg(*sums) if keys else mart.agg(*sums)
     v2l = rounded_ratio(F.col("_l") * 100, F.col("_v"))
-    l2p = F.when(F.coalesce(F.col("_l"), _ZERO) == 0, F.lit(0.0)).otherwise(
+    l2p = F.when(F.coalesce(F.col("_l"), F.lit(0)) == 0, F.lit(0.0)).otherwise(
         rounded_ratio(F.col("_p") * 100, F.col("_l")))
     return (agg.where(F.col("_v").isNotNull() & (v2l != 0))
             .select(*keys, v2l.alias("visitor_from_lead"), l2p.alias("lead_from_paid")))
@@ -47,8 +46,8 @@ def weekly_spend_by_source(mart: DataFrame) -> DataFrame:
 def channel_payback(mart: DataFrame) -> DataFrame:
     """Cost, revenue and revenue minus cost per source with cost or revenue."""
     return (mart.groupBy("utm_source")
-            .agg(F.sum(F.coalesce("total_cost", _ZERO)).cast("long").alias("total_cost"),
-                 F.sum(F.coalesce("revenue", _ZERO)).cast("long").alias("total_revenue"),
+            .agg(F.sum(F.coalesce("total_cost", F.lit(0))).cast("long").alias("total_cost"),
+                 F.sum(F.coalesce("revenue", F.lit(0))).cast("long").alias("total_revenue"),
                  F.sum("total_cost").alias("_c"), F.sum("revenue").alias("_r"))
             .where((F.col("_c") > 0) | (F.col("_r") > 0))
             .select("utm_source", "total_cost", "total_revenue",
@@ -58,8 +57,8 @@ def channel_payback(mart: DataFrame) -> DataFrame:
 def _unit_economics(mart: DataFrame, keys: list[str]) -> DataFrame:
     agg = (mart.groupBy(*keys)
            .agg(F.sum("total_cost").alias("_pos"),
-                F.sum(F.coalesce("total_cost", _ZERO)).alias("_c"),
-                F.sum(F.coalesce("revenue", _ZERO)).alias("_r"),
+                F.sum(F.coalesce("total_cost", F.lit(0))).alias("_c"),
+                F.sum(F.coalesce("revenue", F.lit(0))).alias("_r"),
                 F.sum("visitors_count").alias("_v"), F.sum("leads_count").alias("_l"),
                 F.sum("purchases_count").alias("_p"))
            .where(F.col("_pos") > 0))
@@ -89,8 +88,8 @@ def cumulative_payback_by_source(mart: DataFrame) -> DataFrame:
     """
     daily = (mart.where(F.col("visit_date").isNotNull())
              .groupBy("utm_source", "visit_date")
-             .agg(F.sum(F.coalesce("total_cost", _ZERO)).alias("_c"),
-                  F.sum(F.coalesce("revenue", _ZERO)).alias("_r")))
+             .agg(F.sum(F.coalesce("total_cost", F.lit(0))).alias("_c"),
+                  F.sum(F.coalesce("revenue", F.lit(0))).alias("_r")))
     w = Window.partitionBy("utm_source").orderBy("visit_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select("utm_source", "visit_date",
                         F.sum("_c").over(w).cast("long").alias("cum_cost"),
