@@ -64,9 +64,13 @@ def spend_anomalies(feeds: Iterable[tuple[str, DataFrame]], lookback_days: int =
             .agg(F.min("campaign_date").alias("_lo"), F.max("campaign_date").alias("_hi")))
     days = span.select("utm_source", "utm_campaign",
                        F.explode(F.sequence("_lo", "_hi")).alias("campaign_date"))
-    series = (days.join(daily, [days[c].eqNullSafe(daily[c]) for c in ("utm_source", "utm_campaign", "campaign_date")], "left")
-              .select(days["utm_source"], days["utm_campaign"], days["campaign_date"],
-                      F.coalesce(daily["_s"], F.lit(0)).cast("long").alias("spend")))
+    keyed = daily.select(F.col("utm_source").alias("_src"), F.col("utm_campaign").alias("_camp"),
+                         F.col("campaign_date").alias("_day"), "_s")
+    on = (days["utm_source"].eqNullSafe(keyed["_src"]) & days["utm_campaign"].eqNullSafe(keyed["_camp"])
+          & (days["campaign_date"] == keyed["_day"]))
+    series = (days.join(keyed, on, "left")
+              .select("utm_source", "utm_campaign", "campaign_date",
+                      F.coalesce(F.col("_s"), F.lit(0)).cast("long").alias("spend")))
     w = (Window.partitionBy("utm_source", "utm_campaign").orderBy("campaign_date")
          .rowsBetween(-lookback_days, -1))
     stats = (series.withColumn("_n", F.count(F.lit(1)).over(w))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.columns import day_of, monday_of, month_of
+from clickledger.functions.columns import day_of, epoch_micros, monday_of, month_of
 
 GRAINS = {"day": day_of, "week": monday_of, "month": month_of}
 
@@ -103,9 +103,9 @@ def duplicate_sessions_by_day(sessions: DataFrame) -> DataFrame:
 def late_arrivals_by_day(sessions: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """Per visit day: rows, rows loaded more than ``late_after_hours`` after the
     visit, and the largest load delay in hours."""
-    delay = (F.col("loaded_at") - F.col("visit_date")).cast("decimal(20,6)")
+    delay = epoch_micros("loaded_at") - epoch_micros("visit_date")
     return (sessions.where(F.col("visit_date").isNotNull())
             .groupBy(day_of("visit_date").alias("visit_date"))
             .agg(F.count(F.lit(1)).alias("total_rows"),
-                 F.count_if(delay > late_after_hours * 3600).alias("late_rows"),
-                 (F.max(delay).cast("double") / 3600.0).alias("max_delay_hours")))
+                 F.count_if(delay > late_after_hours * 3_600_000_000).alias("late_rows"),
+                 (F.max(delay) / 3_600_000_000.0).alias("max_delay_hours")))
