@@ -79,7 +79,11 @@ def last_paid_click_by_visitor(sessions: DataFrame, leads: DataFrame,
     ``amount`` (NULL as 0, 0 without a lead).
     """
     winners = latest_visit_per_visitor(paid_visits(sessions, unpaid))
-    joined = earliest_lead_after(winners, leads)
+    return attribution_columns(earliest_lead_after(winners, leads))
+
+
+def attribution_columns(joined: DataFrame) -> DataFrame:
+    """Output columns of the per-visitor attribution from winners with leads."""
     return joined.select(
         "visitor_id",
         F.col("source").alias("utm_source"),
@@ -244,6 +248,7 @@ def unattributed_leads(sessions: DataFrame, leads: DataFrame,
 
 __all__ = [
     "paid_visits", "latest_visit_per_visitor", "earliest_lead_after", "last_paid_click_by_visitor",
+    "attribution_columns",
     "last_click_from_sources", "latest_visit_per_lead", "last_paid_click_by_lead",
     "top_attributed_leads", "first_paid_click_by_lead", "unattributed_leads", "epoch_micros",
 ]
