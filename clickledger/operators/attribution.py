@@ -37,13 +37,16 @@ def latest_visit_per_visitor(visits: DataFrame, extra: tuple[str, ...] = ()) ->
     """One row per visitor: its latest visit.
 
     A NULL visit time ranks first; ties go to source, medium, campaign ascending
-    with NULLs last.  Returns ``visitor_id, visit_date, source, medium, campaign``
+    with NULLs last.  Rows without a visitor id are ignored.  Returns ``visitor_id, visit_date, source, medium, campaign``
     and ``extra`` columns.
     """
     payload = ["visit_date", *VISIT_TIES, *extra]
     best = F.min(F.struct(latest_first_key("visit_date", VISIT_TIES).alias("k"),
                           *[F.col(c) for c in payload])).alias("best")
-    return (visits.select("visitor_id", *payload)
+    # Visits without a visitor id belong to no visitor.  Dropping them here also
+    # makes every later use of the winners the same plan, so Spark reuses its
+    # shuffle instead of recomputing the pick.
+    return (visits.where(F.col("visitor_id").isNotNull()).select("visitor_id", *payload)
             .groupBy("visitor_id").agg(best)
             .select("visitor_id", *[F.col(f"best.{c}").alias(c) for c in payload]))
 
