@@ -1,5 +1,5 @@
 -- The streamed lead table equals the batch merge of snapshot and change feed.
--- a larger change id beats a smaller one, deletes remove the lead.
+-- (latest stamp wins; a change beats the snapshot on ties, then the larger change id; deletes remove the lead)
 WITH versions AS (
     SELECT lead_id, visitor_id, created_at, amount, closing_reason, status_id, learning_format,
            updated_at AS stamp, 0 AS is_change, NULL::BIGINT AS change_id, NULL::VARCHAR AS op
