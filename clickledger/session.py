@@ -6,9 +6,11 @@ fill in settings that are still unset, so cluster configuration always wins.
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on.  Adaptive execution coalesces the small shuffles of
 # the reports and splits skewed partitions of the visitor-keyed joins at runtime.
@@ -35,14 +37,32 @@ def build_session(app_name: str = "clickledger", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the setting is missing (local runs and tests) a fresh folder is made
-    and recorded in the session so later calls agree.
+    A local session without the setting gets a fresh temporary folder, recorded
+    in the session so later calls agree.  A cluster session must name a folder
+    that all executors share; without one this raises ``ValueError``, since each
+    executor would otherwise write to its own disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="clickledger-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = tempfile.mkdtemp(prefix="clickledger-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    spark.sparkContext.setCheckpointDir(configured)
+    return configured
+
+
+def new_work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` inside the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    The stored copy survives lost executors, is computed once however often it
+    is used, and gives the planner the table's true size.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,18 +9,11 @@ version again and is never applied twice.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.session import checkpoint_dir
-
-
-def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` inside the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
+from clickledger.session import new_work_dir
 
 
 def last_committed(spark: SparkSession, root: str) -> int | None:
