@@ -97,7 +97,9 @@ def rounded_ratio(numerator: Column, denominator: Column, scale: int = 2) -> Col
     factor = 10 ** scale
     n = numerator.cast("decimal(38,0)")
     d = denominator.cast("decimal(38,0)")
-    magnitude = F.floor((F.abs(n) * (2 * factor) + F.abs(d)) / (F.abs(d) * 2))
+    # Decimal division rounds its result, so the remainder is taken off first.
+    above, below = F.abs(n) * (2 * factor) + F.abs(d), F.nullif(F.abs(d) * 2, F.lit(0))
+    magnitude = (above - above % below) / below
     signed = F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude)
     return F.when(d != 0, signed.cast("double") / factor)
 

@@ -81,8 +81,8 @@ def lead_sale_propensity(sessions: DataFrame, leads: DataFrame, holdout_days: in
     Labels: sale status 1, lost status 0, others unlabelled.  Leads created
     within ``holdout_days`` before the latest lead are scored; the model trains
     on the labelled leads before them.  Features: learning format, creation
-    weekday and hour, the last paid click's source and medium and the time
-    since it, and the visitor's visit counts before the lead.
+    weekday and hour, and the last paid click's source and medium and the time
+    since it.
     """
     credited = (last_paid_click_by_lead(sessions, leads, matched_only=True)
                 .select("lead_id", F.col("utm_source").alias("_click_source"),
@@ -111,27 +111,19 @@ def lead_sale_propensity(sessions: DataFrame, leads: DataFrame, holdout_days: in
     return scored
 
 
-def daily_leads_forecast(leads: DataFrame, horizon: int = 14, weeks: int = 4) -> DataFrame:
-    """Forecast of leads per day for the last ``horizon`` days of the series,
-    fitted on the days before them: the mean of the same weekday over the
-    last ``weeks`` weeks of the fit period, scaled by the square root of the
-    trend between the last two such windows (bounded to 0.5..2)."""
+def daily_leads_forecast(leads: DataFrame, horizon: int = 14, half_life_days: float = 14.0) -> DataFrame:
+    """Forecast of leads per day for the last ``horizon`` days of the series.
+
+    Fitted on all days before them: a recent level, the mean in which a day counts
+    half as much every ``half_life_days``, times how each weekday differs from the
+    mean day.  A weekday that the history lacks gets the level itself.
+    """
     series = daily_lead_series(leads).withColumn("_wd", F.dayofweek("created_date"))
     last = series.agg(F.max("created_date")).first()[0]
-    if last is None:
-        return series.select("created_date", F.lit(0.0).alias("forecast_leads")).limit(0)
-    cut = F.date_sub(F.lit(last), horizon - 1)
-    fit = series.where(F.col("created_date") < cut)
-    recent = fit.where(F.col("created_date") >= F.date_sub(cut, 7 * weeks))
-    before = fit.where((F.col("created_date") < F.date_sub(cut, 7 * weeks))
-                       & (F.col("created_date") >= F.date_sub(cut, 14 * weeks)))
-    level = recent.groupBy("_wd").agg(F.avg("leads").alias("_level"))
-    # Two scalars: mean daily leads of the two most recent windows.
-    r = recent.agg(F.avg("leads")).first()[0]
-    b = before.agg(F.avg("leads")).first()[0]
-    trend = min(max(r / b, 0.5), 2.0) if r is not None and b else 1.0
-    hold = series.where(F.col("created_date") >= cut).select("created_date", "_wd")
-    return (hold.join(level, "_wd", "left")
-            .select("created_date",
-                    F.greatest(F.lit(0.0), F.coalesce(F.col("_level") * (trend ** 0.5), F.lit(0.0)))
-                    .alias("forecast_leads")))
+    aged = series.withColumn("_ago", F.datediff(F.lit(last).cast("date"), "created_date") - horizon)
+    fit = aged.where("_ago >= 0").withColumn("_weight", F.pow(F.lit(0.5), F.col("_ago") / half_life_days))
+    # Two scalars: the recent level and the mean day.
+    level, mean = fit.agg(F.sum(F.col("_weight") * F.col("leads")) / F.sum("_weight"), F.avg("leads")).first()
+    weekdays = fit.groupBy("_wd").agg((F.avg("leads") / F.lit(mean or 1.0)).alias("_factor"))
+    return (aged.where("_ago < 0").join(weekdays, "_wd", "left")
+            .select("created_date", (F.lit(level or 0.0) * F.coalesce("_factor", F.lit(1.0))).alias("forecast_leads")))

@@ -3,7 +3,8 @@ DataFrame of one report, ``job(spark, tables_dir)``.
 
 Reference SQL for a job, used by the tests as an independent statement of the
 expected result, lives beside the job module as ``<job name>.sql`` (DuckDB
-dialect, tables registered as views under their names).
+dialect, tables registered as views under their names).  Reports on the campaign
+mart include its SQL where they say ``{campaign_mart}``.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from importlib import resources
 
 def reference_sql(name: str) -> str:
     """The reference SQL text of job ``name``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return text.replace("{campaign_mart}", reference_sql("campaign_mart")) if "{campaign_mart}" in text else text
 
 
 def available_reference_sql() -> list[str]:

@@ -1,58 +1,13 @@
--- The campaign mart after removing visitors with more than 50 visits on a day.
-WITH bots AS (
+-- The campaign mart without visitors who made more than 50 visits on one day.
+WITH bots AS MATERIALIZED (
     SELECT DISTINCT visitor_id FROM sessions WHERE visit_date IS NOT NULL
-    GROUP BY visitor_id, CAST(visit_date AS DATE) HAVING count(*) > 50
-),
-paid AS (
-    SELECT * FROM sessions
-    WHERE medium IS NOT NULL AND medium <> 'organic'
-      AND visitor_id NOT IN (SELECT visitor_id FROM bots)
-),
-win AS (
-    SELECT * FROM (
-        SELECT visitor_id, visit_date, source, medium, campaign,
-               row_number() OVER (PARTITION BY visitor_id ORDER BY visit_date DESC NULLS FIRST,
-                   source ASC NULLS LAST, medium ASC NULLS LAST, campaign ASC NULLS LAST) AS rn
-        FROM paid) WHERE rn = 1
-),
-cand AS (
-    SELECT w.visitor_id, l.lead_id, l.created_at, l.closing_reason, l.status_id, l.amount,
-           row_number() OVER (PARTITION BY w.visitor_id ORDER BY l.created_at, l.lead_id) AS rn
-    FROM win AS w JOIN (SELECT * FROM leads WHERE visitor_id IS NULL OR visitor_id NOT IN (SELECT visitor_id FROM bots)) AS l ON l.visitor_id = w.visitor_id AND l.created_at >= w.visit_date
-),
-by_visitor AS (
-    SELECT w.visitor_id, w.source AS utm_source, w.medium AS utm_medium, w.campaign AS utm_campaign,
-           c.lead_id, c.created_at, c.closing_reason, c.status_id,
-           CAST(w.visit_date AS DATE) AS visit_date, coalesce(c.amount, 0)::BIGINT AS amount
-    FROM win AS w LEFT JOIN cand AS c ON c.visitor_id = w.visitor_id AND c.rn = 1
-),
-funnel AS (
-    SELECT utm_source, utm_medium, utm_campaign, visit_date,
-           count(*)::BIGINT AS visitors_count,
-           count(lead_id)::BIGINT AS leads_count,
-           (count(*) FILTER (WHERE closing_reason = 'Успешная продажа' OR status_id = 142))::BIGINT AS purchases_count,
-           sum(amount)::BIGINT AS revenue
-    FROM by_visitor
-    GROUP BY utm_source, utm_medium, utm_campaign, visit_date
-),
-advertising AS (
-    SELECT campaign_date AS visit_date, utm_source, utm_medium, utm_campaign, sum(daily_spent) AS total_cost
-    FROM vk_ads GROUP BY 1, 2, 3, 4
-    UNION ALL
-    SELECT campaign_date AS visit_date, utm_source, utm_medium, utm_campaign, sum(daily_spent) AS total_cost
-    FROM ya_ads GROUP BY 1, 2, 3, 4
+    GROUP BY visitor_id, visit_date::DATE HAVING count(*) > 50
 ),
+all_visits AS MATERIALIZED (SELECT * FROM sessions),
 mart AS (
-    SELECT f.utm_source, f.utm_medium, f.utm_campaign, f.visit_date,
-           sum(f.visitors_count)::BIGINT AS visitors_count,
-           sum(a.total_cost)::BIGINT AS total_cost,
-           sum(f.leads_count)::BIGINT AS leads_count,
-           sum(f.purchases_count)::BIGINT AS purchases_count,
-           sum(f.revenue)::BIGINT AS revenue
-    FROM advertising AS a
-    RIGHT JOIN funnel AS f
-      ON a.visit_date = f.visit_date AND a.utm_source = f.utm_source
-     AND a.utm_medium = f.utm_medium AND a.utm_campaign = f.utm_campaign
-    GROUP BY f.visit_date, f.utm_source, f.utm_medium, f.utm_campaign
+    WITH sessions AS (SELECT * FROM all_visits WHERE visitor_id NOT IN (FROM bots))
+    SELECT * FROM (
+{campaign_mart}
+    )
 )
 SELECT * FROM mart

@@ -1,9 +1,4 @@
--- Spend per day and tags for each feed, stacked.
-WITH advertising AS (
-    SELECT campaign_date AS visit_date, utm_source, utm_medium, utm_campaign, sum(daily_spent) AS total_cost
-    FROM vk_ads GROUP BY 1, 2, 3, 4
-    UNION ALL
-    SELECT campaign_date AS visit_date, utm_source, utm_medium, utm_campaign, sum(daily_spent) AS total_cost
-    FROM ya_ads GROUP BY 1, 2, 3, 4
-)
-SELECT visit_date, utm_source, utm_medium, utm_campaign, total_cost::BIGINT AS total_cost FROM advertising
+-- Spend per feed, day and tags.
+SELECT campaign_date AS visit_date, utm_source, utm_medium, utm_campaign, sum(daily_spent)::BIGINT AS total_cost
+FROM (SELECT 1 AS feed, * FROM vk_ads UNION ALL SELECT 2 AS feed, * FROM ya_ads)
+GROUP BY feed, campaign_date, utm_source, utm_medium, utm_campaign

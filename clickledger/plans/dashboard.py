@@ -128,6 +128,6 @@ def marketing_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = None
     for name, df in reports.items():
         part = df.select(F.lit(name).alias("report"),
-                         F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
+                         F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row"))
         out = part if out is None else out.unionByName(part)
     return out

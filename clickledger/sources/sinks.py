@@ -24,8 +24,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header, NULL as an empty field, text fields quoted (so
-    ids such as ``lead_id`` keep leading zeros), timestamps to milliseconds.
+    """UTF-8 CSV with a header, NULL as an empty field, timestamps to milliseconds.
+    Text is quoted only where it holds a separator, quote or line break; an empty
+    text is written as ``""`` and so differs from NULL.
 
     An ordered ``df`` is written as ordered part files (a range partitioning),
     so no single task has to hold the whole export.
@@ -33,8 +34,8 @@ def export_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite")
      .option("header", True)
      .option("encoding", "UTF-8")
-     .option("nullValue", "")
-     .option("quoteAll", True)
+     .option("nullValue", None)
+     .option("emptyValue", '""')
      .option("timestampNTZFormat", EXPORT_TIMESTAMP_FORMAT)
      .option("dateFormat", "yyyy-MM-dd")
      .csv(path))

@@ -1,13 +1,11 @@
-"""Incremental maintenance of the campaign mart as visits arrive.
+"""Incremental maintenance of the campaign mart as visits, leads and spend arrive.
 
 Attribution looks at each visitor's whole history, so a new visit can move a
-visitor from an older day to a newer one.  Each batch of visits (by load time)
-therefore updates the stored per-visitor winners, finds the visitors whose
-winner changed, and rewrites exactly the visit days those visitors left or
-entered.  Days left without any group get a marker row (``visitors_count`` 0)
-that readers drop, so the partition is replaced rather than left stale.  Leads
-and spend are read whole with every batch.  A commit log makes each batch
-apply once; a restart resumes after the last committed batch.
+visitor from one day to another.  A run reads only the visits that were loaded
+since the last one and merges them into the stored winners, one row per visitor.
+The mart is computed from those, compared with the stored one, and exactly the days
+that differ are rewritten, whether visits, leads or spend changed them.  Days left
+without any group get a marker row (``visitors_count`` 0) that readers drop.
 """
 
 from __future__ import annotations
@@ -17,41 +15,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.functions.columns import day_of
 from clickledger.operators import attribution as A
 from clickledger.operators import mart as M
+from clickledger.session import new_work_dir, stage
 from clickledger.sources.sinks import write_table
 from clickledger.sources.tables import Tables
 from clickledger.streaming.jobs import WINNER_SCHEMA, merge_winners
-from clickledger.streaming.state import commit_version, last_committed, new_work_dir, read_version
+from clickledger.streaming.state import commit_version, last_committed, read_version
 
 MART_SCHEMA = ("utm_source string, utm_medium string, utm_campaign string, visitors_count long, "
                "total_cost long, leads_count long, purchases_count long, revenue long, visit_date date")
-
-
-def _changed_days(old: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Visit days whose winner set changed between two winner versions."""
-    cols = WINNER_SCHEMA.fieldNames()
-    if old is None:
-        return new.select(day_of("visit_date").alias("visit_date")).distinct()
-    on_all = [old[c].eqNullSafe(new[c]) for c in cols]
-    entered = new.join(old, on_all, "left_anti")
-    left = old.join(new, on_all, "left_anti")
-    return (entered.select(day_of("visit_date").alias("visit_date"))
-            .unionByName(left.select(day_of("visit_date").alias("visit_date"))).distinct())
-
-
-def _mart_rows_for(days: DataFrame, winners: DataFrame, t: Tables) -> DataFrame:
-    """Mart rows of the given days, with a marker row for a day without groups."""
-    on_day = day_of(winners["visit_date"]).eqNullSafe(days["visit_date"])
-    in_days = winners.join(days, on_day, "left_semi")
-    funnel = M.daily_campaign_funnel(A.attribution_columns(A.earliest_lead_after(in_days, t.leads)))
-    rows = M.campaign_mart(funnel, M.daily_ad_spend(t.ad_feeds()))
-    markers = (days.join(rows, days["visit_date"].eqNullSafe(rows["visit_date"]), "left_anti")
-               .select(*[F.lit(None).cast("string").alias(c) for c in M.UTM], "visit_date",
-                       *[F.lit(0).cast("long").alias(c) for c in
-                         ("visitors_count", "total_cost", "leads_count", "purchases_count", "revenue")]))
-    return rows.unionByName(markers).select(*[c for c in M.MART_COLUMNS if c != "visit_date"], "visit_date")
+COUNTS = ("visitors_count", "total_cost", "leads_count", "purchases_count", "revenue")
 
 
 def read_incremental_mart(spark: SparkSession, mart_path: str) -> DataFrame:
@@ -60,48 +34,43 @@ def read_incremental_mart(spark: SparkSession, mart_path: str) -> DataFrame:
             .where(F.col("visitors_count") > 0).select(*M.MART_COLUMNS))
 
 
-def load_batches(spark: SparkSession, sessions: DataFrame, batch_days: int) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Consecutive ``batch_days``-long load-time windows covering the visits."""
-    lo, hi = sessions.agg(F.min("loaded_at"), F.max("loaded_at")).collect()[0]
-    if lo is None:
-        return []
-    start = dt.datetime.combine(lo.date(), dt.time())
-    out = []
-    while start <= hi:
-        end = start + dt.timedelta(days=batch_days)
-        out.append((start, end))
-        start = end
-    return out
+def _rewrite_changed_days(rows: DataFrame, mart_path: str, first: bool) -> None:
+    """Replace the days of the stored mart whose rows are not those of ``rows``."""
+    if first:
+        write_table(rows.select(*[c for c in M.MART_COLUMNS if c != "visit_date"], "visit_date"), mart_path,
+                    ["visit_date"])
+        return
+    stored = read_incremental_mart(rows.sparkSession, mart_path)
+    changed = rows.exceptAll(stored).unionByName(stored.exceptAll(rows)).select("visit_date").distinct()
+    days = stage(changed, "changed-days")
+    fresh = rows.join(days, rows["visit_date"].eqNullSafe(days["visit_date"]), "left_semi")
+    markers = (days.join(rows, days["visit_date"].eqNullSafe(rows["visit_date"]), "left_anti")
+               .select(*[F.lit(None).cast("string").alias(c) for c in M.UTM], "visit_date",
+                       *[F.lit(0).cast("long").alias(c) for c in COUNTS]))
+    write_table(fresh.unionByName(markers).select(*[c for c in M.MART_COLUMNS if c != "visit_date"], "visit_date"),
+                mart_path, ["visit_date"], replace_partitions_only=True)
 
 
-def campaign_mart_incremental(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                              batch_days: int = 14, stop_after: int | None = None) -> DataFrame:
-    """Build the mart batch by batch of loaded visits; returns the stored mart.
+def campaign_mart_incremental(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bring the stored mart under ``work_dir`` up to date and return it.
 
-    ``stop_after`` stops after that many batches of this run (to exercise a
-    restart); calling again with the same ``work_dir`` resumes.
+    Progress is the latest load time read so far.  Visits with that same time are
+    read again, which changes nothing, so none that lands late is missed.
     """
     work = work_dir or new_work_dir(spark, "campaign_mart_incremental")
-    state, mart_path = f"{work}/winners", f"{work}/mart"
+    state, marks, mart_path = f"{work}/winners", f"{work}/marks", f"{work}/mart"
     t = Tables(spark, tables_dir)
     done = last_committed(spark, state)
-    applied = 0
-    for batch_id, (start, end) in enumerate(load_batches(spark, t.sessions, batch_days)):
-        if done is not None and batch_id <= done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        batch = t.sessions.where((F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz"))
-                                 & (F.col("loaded_at") < F.lit(end).cast("timestamp_ntz")))
-        old = read_version(spark, state, WINNER_SCHEMA)
-        new = merge_winners(old, batch)
-        # Materialise the new winners once: it cuts the lineage and both the day
-        # diff and the mart rows read the same files.
-        new_path = f"{state}/staged={batch_id}"
-        new.write.mode("overwrite").parquet(new_path)
-        new = spark.read.schema(WINNER_SCHEMA).parquet(new_path)
-        days = _changed_days(old, new)
-        write_table(_mart_rows_for(days, new, t), mart_path, ["visit_date"], replace_partitions_only=True)
-        commit_version(spark, state, batch_id, new)
-        applied += 1
+    visits = t.sessions
+    if done is not None:
+        mark = spark.read.parquet(f"{marks}/v={done}").first()[0]
+        visits = visits.where(F.col("loaded_at") >= F.lit(mark).cast("timestamp_ntz"))
+    reached = visits.agg(F.max("loaded_at")).first()[0] or (mark if done is not None else dt.datetime.min)
+    winners = stage(merge_winners(read_version(spark, state, WINNER_SCHEMA), visits), "winners")
+    funnel = M.daily_campaign_funnel(A.attribution_columns(A.earliest_lead_after(winners, t.leads)))
+    rows = stage(M.campaign_mart(funnel, M.daily_ad_spend(t.ad_feeds())).select(*M.MART_COLUMNS), "mart")
+    _rewrite_changed_days(rows, mart_path, first=done is None)
+    version = 0 if done is None else done + 1
+    spark.createDataFrame([(reached,)], "loaded_at timestamp_ntz").write.mode("overwrite").parquet(f"{marks}/v={version}")
+    commit_version(spark, state, version, winners)
     return read_incremental_mart(spark, mart_path)
