@@ -88,7 +88,7 @@ def find_prefixes(text: np.ndarray, heads: np.ndarray, other: np.ndarray, wanted
             sign = np.where(sign == 0, (x > y).astype(np.int8) - (x < y).astype(np.int8), sign)
         return sign
 
-    left, right = words_at(text, len(text) - WORD), words_at(other, len(other) - WORD)
+    left, right = (words_at(t, len(t) - WORD).astype(np.uint64) for t in (text, other))
     low, high = np.zeros(len(wanted), np.int64), np.full(len(wanted), len(heads))
     while (low < high).any():
         open_ = np.flatnonzero(low < high)
