@@ -4,8 +4,8 @@ A text is normalised and split into words as its tokenizer file says, and each
 word is encoded on its own.  The adjacent symbol pairs of a word are the leaves
 of a segment tree that keeps the smallest merge rank, leftmost first.  The root
 is the next merge; merging updates the leaves beside it in logarithmic time, until
-no pair can be merged.  Frequent words are remembered per Python worker, in a
-cache of fixed size.
+no pair can be merged.  Frequent words are remembered per Python worker, in
+caches of fixed size.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame
 
 from clickledger.llm.batches import by_text_size
 
-CACHED_WORDS = 2 ** 18
+CACHED_WORDS = 2 ** 19
+CACHED_CHUNKS = 2 ** 19  # of text between spaces
 TEXT_BYTES = 2_000_000  # of text turned into tokens at a time
 # A merge in the segment tree is one integer: rank, merged token, position.
-POSITION_BITS, TOKEN_BITS = 32, 24
+POSITION_BITS, TOKEN_BITS = 26, 17
 POSITION_MASK, TOKEN_MASK = (1 << POSITION_BITS) - 1, (1 << TOKEN_BITS) - 1
-NO_MERGE = 1 << 96
+NO_MERGE = 1 << 61
 
 
 def byte_symbols() -> list[str]:
@@ -42,6 +43,20 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
+class _Remembered(dict):
+    """Results of ``make`` by key, up to ``limit`` of them; frequent keys come early."""
+
+    def __init__(self, make: Callable[[str], bytes], limit: int) -> None:
+        super().__init__()
+        self.make, self.limit = make, limit
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.make(key)
+        if len(self) < self.limit:
+            self[key] = value
+        return value
+
+
 class WordBpe:
     """Encoder and decoder for one tokenizer file, given as its JSON text.
 
@@ -72,7 +87,8 @@ class WordBpe:
             merged = rank << TOKEN_BITS | self.vocab[left + right]
             self.merges[self.vocab[left], self.vocab[right]] = merged << POSITION_BITS
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self._encode_cached = lru_cache(CACHED_WORDS)(self.encode_word)
+        self._word_ids = _Remembered(self.encode_word, CACHED_WORDS)
+        self._chunk_ids = _Remembered(self._encode_chunk, CACHED_CHUNKS)
 
     def encode_word(self, word: str) -> bytes:
         """Token ids of one word as little-endian unsigned 32-bit integers."""
@@ -90,32 +106,33 @@ class WordBpe:
         size = 1 << (pairs - 1).bit_length()
         # Leaf i is the pair that starts at symbol i: its merge, then its position.
         # Merges are numbered so that their order is the order of their ranks.
-        tree = [NO_MERGE] * (2 * size)
-        position = size
-        for pair in zip(ids, ids[1:]):
-            merge = found(pair)
-            if merge is not None:
-                tree[position] = merge | position
-            position += 1
-        for node in range(size - 1, 0, -1):
-            a, b = tree[2 * node], tree[2 * node + 1]
-            tree[node] = a if a < b else b
+        level = [found(pair, NO_MERGE) + leaf for leaf, pair in enumerate(zip(ids, ids[1:]), size)]
+        level += [NO_MERGE] * (size - pairs)
+        levels = [level]
+        while len(level) > 1:
+            level = list(map(min, level[::2], level[1::2]))
+            levels.append(level)
+        tree = [NO_MERGE]
+        for level in reversed(levels):
+            tree += level
         after, before = list(range(1, pairs + 3)), list(range(-1, pairs + 1))
         while (best := tree[1]) < NO_MERGE:
-            left = (best & POSITION_MASK) - size
+            leaf = best & POSITION_MASK
+            left = leaf - size
             right = after[left]
-            ids[left], ids[right] = (best >> POSITION_BITS) & TOKEN_MASK, -1
+            merged = ids[left] = best >> POSITION_BITS & TOKEN_MASK
+            ids[right] = -1
             follower = after[left] = after[right]
             before[follower] = left
-            changed = [(size + right, NO_MERGE)] if right < pairs else []
-            merge = found((ids[left], ids[follower])) if follower <= pairs else None
-            changed.append((size + left, NO_MERGE if merge is None else merge | size + left))
+            if follower <= pairs:
+                changed = [(leaf, found((merged, ids[follower]), NO_MERGE) + leaf), (size + right, NO_MERGE)]
+            else:
+                changed = [(leaf, NO_MERGE)]
             if left:
                 start = before[left]
-                merge = found((ids[start], ids[left]))
-                changed.append((size + start, NO_MERGE if merge is None else merge | size + start))
+                changed.append((size + start, found((ids[start], merged), NO_MERGE) + size + start))
             for node, value in changed:
-                # Climb only as far as the smallest rank below a node changes.
+                # Climb only as far as the smallest merge below a node changes.
                 while tree[node] != value:
                     tree[node] = value
                     if node == 1:
@@ -136,13 +153,23 @@ class WordBpe:
     def _encode_plain(self, text: str) -> bytes:
         # Capital sigma has one lower case here, whatever its place in a word.
         lowered = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return b"".join(map(self._encode_cached, self.words.findall(lowered)))
+        # No word holds a space, and finding words is only needed for new chunks.
+        return b"".join(map(self._chunk_ids.__getitem__, lowered.split(" ")))
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        return b"".join(map(self._word_ids.__getitem__, self.words.findall(chunk)))
 
     def decode(self, ids: bytes) -> str:
         """The tokens of ``ids`` joined by spaces, word-end marks included."""
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@lru_cache(maxsize=1)
+def load_model(tokenizer_json: str) -> WordBpe:
+    """The model of a tokenizer file; a Python worker keeps it from task to task."""
+    return WordBpe(tokenizer_json)
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, token_ids, n_tokens, decoded`` for every row and whole text of ``docs``.
 
@@ -154,7 +181,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = WordBpe(shared.value)
+        model = load_model(shared.value)
         for batch in by_text_size(batches, max_bytes=TEXT_BYTES):
             ids = [model.encode(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
