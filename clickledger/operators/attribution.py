@@ -40,14 +40,17 @@ def latest_visit_per_visitor(visits: DataFrame, extra: tuple[str, ...] = ()) ->
     with NULLs last.  Rows without a visitor id are ignored.  Returns ``visitor_id, visit_date, source, medium, campaign``
     and ``extra`` columns.
     """
-    payload = ["visit_date", *VISIT_TIES, *extra]
-    best = F.min(F.struct(latest_first_key("visit_date", VISIT_TIES).alias("k"),
-                          *[F.col(c) for c in payload])).alias("best")
     # Visits without a visitor id belong to no visitor.  Dropping them here also
     # makes every later use of the winners the same plan, so Spark reuses its
     # shuffle instead of recomputing the pick.
-    return (visits.where(F.col("visitor_id").isNotNull()).select("visitor_id", *payload)
-            .groupBy("visitor_id").agg(best)
+    return _latest_per_group(visits.where(F.col("visitor_id").isNotNull()), ("visit_date", *VISIT_TIES, *extra))
+
+
+def _latest_per_group(visits: DataFrame, payload: tuple[str, ...]) -> DataFrame:
+    """The latest visit of each visitor id, NULL being one of them."""
+    best = F.min(F.struct(latest_first_key("visit_date", VISIT_TIES).alias("k"),
+                          *[F.col(c) for c in payload])).alias("best")
+    return (visits.select("visitor_id", *payload).groupBy("visitor_id").agg(best)
             .select("visitor_id", *[F.col(f"best.{c}").alias(c) for c in payload]))
 
 
@@ -173,10 +176,12 @@ def last_paid_click_by_lead(sessions: DataFrame, leads: DataFrame,
         *LEAD_COLUMNS)
     if matched_only:
         return matched
-    # Paid visits preceding no lead: after their visitor's last lead, or untimed.
+    # Paid visits preceding no lead are untimed or after their visitor's last lead.
+    # If a visitor has any, its latest paid visit is the first of them, so one row
+    # per visitor meets the leads, not its whole history.
     last_lead = (leads.where(F.col("visitor_id").isNotNull())
                  .groupBy("visitor_id").agg(F.max("created_at").alias("_last_lead")))
-    unpaired = (paid.join(last_lead, "visitor_id", "left")
+    unpaired = (_latest_per_group(paid, ("visit_date", *VISIT_TIES)).join(last_lead, "visitor_id", "left")
                 .where(F.col("visit_date").isNull() | F.col("_last_lead").isNull()
                        | (F.col("visit_date") > F.col("_last_lead"))))
     payload = ("visit_date", *VISIT_TIES, "visitor_id")

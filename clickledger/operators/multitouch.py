@@ -2,217 +2,224 @@
 
 A lead's touches are the distinct timed paid visits of its visitor at or before
 the lead.  Listing every (touch, lead) pair would grow with the square of a busy
-visitor's history, so every model here is rewritten as running sums over the
-visitor's merged timeline of touches and leads (see ``timeline``):
-
-* a lead's touch count k is the running count of touches up to it;
-* linear credit of a touch is the sum of 1/k over the leads at or after it;
-* time-decay weights 2^(-(lead - touch)/7 days) factor into a touch term and a
-  lead term, so a touch's credit is its own weight times a suffix sum over the
-  leads after it, each divided by that lead's running weight total;
-* position-based credit needs, per touch position i, sums over the leads whose
-  k is exactly i (an aggregate keyed by (visitor, k)) or at least i (a suffix
-  sum over the timeline).
-
-All steps are aggregates, bounded windows or one-to-one joins.
+visitor's history.  Two facts avoid that:
+
+* touches of one campaign with no lead between them are credited by the same
+  leads, so they are first merged into runs (see :func:`touch_runs`);
+* what a run earns is a sum over the leads after it, and what a lead divides by
+  is a sum over the runs before it, so both are running totals over the visitor's
+  ordered runs and leads.
+
+Runs end with their five-minute bucket.  That spreads a very busy visitor over
+many tasks while its visits are merged, and bounds the rows left for the running
+totals by the calendar and the number of campaigns, not by the number of visits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickledger.functions.columns import epoch_micros, is_paid, is_sale, null_last_key
-from clickledger.operators.attribution import first_paid_click_by_lead, latest_visit_per_lead
-from clickledger.operators.timeline import running_sum
+from clickledger.functions.columns import (
+    earliest_first_key, epoch_micros, is_sale, latest_first_key, null_last_key,
+)
+from clickledger.operators.attribution import paid_visits
+from clickledger.operators.timeline import DEFAULT_BUCKET_SECONDS, bucket_of, running_sum
 
 TAGS = ("source", "medium", "campaign")
 OUT_TAGS = ("utm_source", "utm_medium", "utm_campaign")
-WEEK_MICROS = 7 * 86_400_000_000
+DAY_MICROS = 86_400_000_000
+# Length of an era in half-lives.  2^512 and its inverse are exact doubles, and a
+# touch two eras old weighs nothing next to a recent one.
+ERA_HALF_LIVES = 512
+
+
+def is_touch() -> Column:
+    return F.col("_kind") == 0
+
+
+def is_lead() -> Column:
+    return F.col("_kind") == 1
 
 
-def touches_of(sessions: DataFrame, paid_only: bool = True) -> DataFrame:
-    """Distinct timed visits (paid ones unless ``paid_only`` is False)."""
-    s = sessions.where(F.col("visit_date").isNotNull())
-    if paid_only:
-        s = s.where(is_paid("medium"))
-    return s.distinct()
+def touch_runs(sessions: DataFrame, leads: DataFrame, half_life_days: float = 7.0) -> DataFrame:
+    """Runs of touches (``_kind`` 0) and moments with leads (``_kind`` 1).
+
+    ``_first`` and ``_at`` are the first and last time of a row, ``_touches``,
+    ``_leads`` and ``_amount`` its totals.  ``_weight`` sums 2^(time since the start
+    of the bucket / half-life) over the touches.  Repeated rows count once; rows
+    without a visitor or a time take no part.
+    """
+    touches = (paid_visits(sessions).where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+               .withColumns({"_ts": F.col("visit_date"), "_kind": F.lit(0)}))
+    created = (leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
+               .select("visitor_id", F.col("created_at").alias("_ts"), F.lit(1).alias("_kind"), "lead_id", "amount"))
+    events = (touches.unionByName(created, allowMissingColumns=True)
+              .withColumn("_bucket", bucket_of(F.col("_ts")))
+              .repartition("visitor_id", "_bucket").distinct())
+    from_here_on = Window.partitionBy("visitor_id", "_bucket").orderBy(F.col("_ts").desc())
+    in_bucket = epoch_micros("_ts") - F.col("_bucket") * (DEFAULT_BUCKET_SECONDS * 1_000_000)
+    return (events.withColumn("_next_lead", F.min(F.when(is_lead(), F.col("_ts"))).over(from_here_on))
+            .groupBy("visitor_id", "_bucket", "_next_lead", "_kind", *TAGS)
+            .agg(F.min("_ts").alias("_first"), F.max("_ts").alias("_at"),
+                 F.count_if(is_touch()).alias("_touches"), F.count_if(is_lead()).alias("_leads"),
+                 F.sum(F.coalesce("amount", F.lit(0))).alias("_amount"),
+                 F.sum(F.pow(F.lit(2.0), in_bucket / (half_life_days * DAY_MICROS))).alias("_weight")))
 
 
-def _order():
-    parts = [F.col("_kind")]
-    for c in TAGS:
-        parts += null_last_key(c)
-    return parts
+def _so_far(*keys: str) -> WindowSpec:
+    """All rows of the visitor up to each row; a lead follows touches of its instant."""
+    order = [F.col("_at"), F.col("_kind"), *[part for tag in TAGS for part in null_last_key(tag)]]
+    return Window.partitionBy("visitor_id", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def timeline(touches: DataFrame, leads: DataFrame) -> DataFrame:
-    """Touches (``_kind`` 0) and leads (``_kind`` 1) of each visitor with
-    ``_pos``: for a touch its 1-based position, for a lead its touch count k."""
-    t = touches.select("visitor_id", F.col("visit_date").alias("_ts"), F.lit(0).alias("_kind"), *TAGS,
-                       F.lit(None).cast("string").alias("lead_id"), F.lit(None).cast("long").alias("amount"),
-                       F.lit(1).alias("_one"))
-    ld = leads.where(F.col("visitor_id").isNotNull()).select(
-        "visitor_id", F.col("created_at").alias("_ts"), F.lit(1).alias("_kind"),
-        *[F.lit(None).cast("string").alias(c) for c in TAGS], "lead_id",
-        F.coalesce("amount", F.lit(0)).cast("long").alias("amount"), F.lit(0).alias("_one"))
-    return running_sum(t.unionByName(ld), "visitor_id", "_ts", _order(), "_one", "_pos")
+def _from_here(*keys: str) -> WindowSpec:
+    """All rows of the visitor from each row on."""
+    order = [F.col("_at"), F.col("_kind"), *[part for tag in TAGS for part in null_last_key(tag)]]
+    return (Window.partitionBy("visitor_id", *keys).orderBy(*[c.desc() for c in order])
+            .rowsBetween(Window.unboundedPreceding, 0))
 
 
-def _group_credits(credited: DataFrame) -> DataFrame:
-    return (credited.groupBy(*[F.col(c).alias(o) for c, o in zip(TAGS, OUT_TAGS)])
-            .agg(F.sum("_lc").alias("lead_credit"), F.sum("_rc").alias("revenue_credit"))
-            .where(F.col("lead_credit") > 0))
+def _per_campaign(runs: DataFrame, lead_credit: Column, revenue_credit: Column) -> DataFrame:
+    return (runs.groupBy(*[F.col(c).alias(o) for c, o in zip(TAGS, OUT_TAGS)])
+            .agg(F.sum(lead_credit).alias("lead_credit"), F.sum(revenue_credit).alias("revenue_credit")))
 
 
-def linear_credits(tl: DataFrame) -> DataFrame:
-    """Per touch: ``_lc`` = sum of 1/k and ``_rc`` = sum of amount/k over the
-    leads at or after it."""
-    leads_term = tl.withColumn("_inv", F.when((F.col("_kind") == 1) & (F.col("_pos") > 0), 1.0 / F.col("_pos")).otherwise(0.0)) \
-                   .withColumn("_amt", F.when((F.col("_kind") == 1) & (F.col("_pos") > 0),
-                                              F.col("amount") / F.col("_pos")).otherwise(0.0))
-    a = running_sum(leads_term, "visitor_id", "_ts", _order(), "_inv", "_lc", reverse=True)
-    b = running_sum(a, "visitor_id", "_ts", _order(), "_amt", "_rc", reverse=True)
-    return b.where(F.col("_kind") == 0)
+def _with_linear_shares(runs: DataFrame) -> DataFrame:
+    """Add what one touch of each run earns: ``_share`` of leads, ``_revenue``."""
+    counted = runs.withColumn("_k", F.nullif(F.sum("_touches").over(_so_far()), F.lit(0)))
+    return counted.withColumns({
+        "_share": F.sum(F.col("_leads") / F.col("_k")).over(_from_here()),
+        "_revenue": F.sum(F.when(is_lead(), F.col("_amount") / F.col("_k"))).over(_from_here())})
 
 
 def linear_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Each lead and its amount split equally over its touches, per campaign."""
-    return _group_credits(linear_credits(timeline(touches_of(sessions), leads)))
+    runs = _with_linear_shares(touch_runs(sessions, leads)).where(is_touch() & (F.col("_share") > 0))
+    return _per_campaign(runs, F.col("_touches") * F.col("_share"), F.col("_touches") * F.col("_revenue"))
 
 
 def time_decay_attribution(sessions: DataFrame, leads: DataFrame, half_life_days: float = 7.0) -> DataFrame:
     """Each lead split over its touches with weights halving every
     ``half_life_days`` before the lead, per campaign.
 
-    Weights are taken relative to the visitor's latest lead, so every touch that
-    earns credit has a non-positive exponent and running totals cannot
-    overflow.  The exponent is clamped at -1000 half-lives: a touch that old
-    (broken clocks can put visits in 1970) keeps a tiny positive weight, so a
-    lead whose only touches are that old still credits them instead of
-    dividing zero by zero.
+    Only the ratio of a lead's weights matters, so they are measured from the start
+    of the era of its latest touch, which itself weighs at least 1 there.  Broken
+    clocks can put visits in 1970: a lead with no other touches still credits them
+    in the right proportion.  Each run counts in its own era and, scaled down, in
+    the next one; in later eras its weight is below double precision.
     """
-    tl = timeline(touches_of(sessions), leads)
-    origin = (tl.where(F.col("_kind") == 1).groupBy("visitor_id")
-              .agg(F.max("_ts").alias("_origin")))
-    half = half_life_days * 86_400_000_000
-    exponent = (epoch_micros("_ts") - epoch_micros("_origin")) / half
-    tl = tl.join(origin, "visitor_id", "left").withColumn(
-        "_e", F.when((F.col("_kind") == 0) & F.col("_origin").isNotNull(),
-                     F.pow(F.lit(2.0), F.least(F.greatest(exponent, F.lit(-1000.0)), F.lit(1000.0))))
-        .otherwise(0.0))
-    tl = running_sum(tl, "visitor_id", "_ts", _order(), "_e", "_S")
-    lead_row = (F.col("_kind") == 1) & (F.col("_S") > 0)
-    tl = (tl.withColumn("_inv", F.when(lead_row, 1.0 / F.col("_S")).otherwise(0.0))
-            .withColumn("_amt", F.when(lead_row, F.col("amount") / F.col("_S")).otherwise(0.0)))
-    tl = running_sum(tl, "visitor_id", "_ts", _order(), "_inv", "_sinv", reverse=True)
-    tl = running_sum(tl, "visitor_id", "_ts", _order(), "_amt", "_samt", reverse=True)
-    touches = tl.where(F.col("_kind") == 0).select(
-        *TAGS, (F.col("_e") * F.col("_sinv")).alias("_lc"), (F.col("_e") * F.col("_samt")).alias("_rc"))
-    return _group_credits(touches)
+    half_life = half_life_days * DAY_MICROS
+    half_lives = F.col("_bucket") * (DEFAULT_BUCKET_SECONDS * 1_000_000) / half_life
+    era = F.floor(half_lives / ERA_HALF_LIVES)
+    runs = (touch_runs(sessions, leads, half_life_days)
+            .withColumn("_own_era", F.when(is_touch(), era))
+            .withColumns({"_last_era": F.max("_own_era").over(_so_far()),
+                          "_later": F.sum("_leads").over(_from_here())})
+            .where(F.col("_last_era").isNotNull() & (F.col("_later") > 0)))
+    weight = F.col("_weight") * F.pow(F.lit(2.0), half_lives - F.col("_own_era") * ERA_HALF_LIVES)
+    places = F.when(is_touch(), F.array(
+        F.struct(F.col("_own_era").alias("era"), weight.alias("weight")),
+        F.struct((F.col("_own_era") + 1).alias("era"), (weight * 2.0 ** -ERA_HALF_LIVES).alias("weight")),
+    )).otherwise(F.array(F.struct(F.col("_last_era").alias("era"), F.lit(0.0).alias("weight"))))
+    placed = (runs.withColumn("_place", F.explode(places))
+              .withColumns({"_era": F.col("_place.era"), "_w": F.col("_place.weight")})
+              .withColumn("_total", F.sum("_w").over(_so_far("_era")))
+              .withColumns({
+                  "_share": F.sum(F.when(is_lead(), F.col("_leads") / F.col("_total"))).over(_from_here("_era")),
+                  "_revenue": F.sum(F.when(is_lead(), F.col("_amount") / F.col("_total"))).over(_from_here("_era"))}))
+    none = F.lit(0.0)
+    return _per_campaign(placed.where(is_touch()), F.col("_w") * F.coalesce("_share", none),
+                         F.col("_w") * F.coalesce("_revenue", none))
 
 
 def position_based_attribution(sessions: DataFrame, leads: DataFrame, ends: float = 0.4) -> DataFrame:
     """Each lead credits ``ends`` to its first and last touch and shares the
     rest among the touches between; one touch takes all, two share equally."""
-    middle_share = 1.0 - 2 * ends
-    tl = timeline(touches_of(sessions), leads)
-    k = F.col("_pos")
-    lead = (F.col("_kind") == 1) & (k > 0)
-    # Weight a lead gives to its first touch, to its last touch (when k > 1)
-    # and to each middle touch.
-    first_w = F.when(k == 1, 1.0).when(k == 2, 0.5).otherwise(ends)
-    last_w = F.when(k == 2, 0.5).when(k >= 3, ends).otherwise(0.0)
-    mid_w = F.when(k >= 3, middle_share / (k - 2)).otherwise(0.0)
-    tl = (tl.withColumn("_g", F.when(lead, mid_w).otherwise(0.0))
-            .withColumn("_ga", F.when(lead, mid_w * F.col("amount")).otherwise(0.0)))
-    tl = running_sum(tl, "visitor_id", "_ts", _order(), "_g", "_sg", reverse=True)
-    tl = running_sum(tl, "visitor_id", "_ts", _order(), "_ga", "_sga", reverse=True)
-    leads_only = tl.where(lead)
-    first = (leads_only.groupBy("visitor_id")
-             .agg(F.sum(first_w).alias("_f"), F.sum(first_w * F.col("amount")).alias("_fa"))
-             .withColumn("_pos", F.lit(1).cast("long")))
-    at_k = (leads_only.groupBy("visitor_id", "_pos")
-            .agg(F.sum(last_w).alias("_l"), F.sum(last_w * F.col("amount")).alias("_la"),
-                 F.sum(mid_w).alias("_gk"), F.sum(mid_w * F.col("amount")).alias("_gka")))
-    touches = (tl.where(F.col("_kind") == 0)
-               .join(first, ["visitor_id", "_pos"], "left")
-               .join(at_k, ["visitor_id", "_pos"], "left"))
-    z = F.lit(0.0)
-    is_middle = F.col("_pos") >= 2
-    lc = (F.coalesce("_f", z) + F.coalesce("_l", z)
-          + F.when(is_middle, F.col("_sg") - F.coalesce("_gk", z)).otherwise(z))
-    rc = (F.coalesce("_fa", z) + F.coalesce("_la", z)
-          + F.when(is_middle, F.col("_sga") - F.coalesce("_gka", z)).otherwise(z))
-    return _group_credits(touches.select(*TAGS, lc.alias("_lc"), rc.alias("_rc")))
-
-
-def _null_safe_outer(frames: list[DataFrame], key: str) -> DataFrame:
-    """Full outer join of per-key aggregates, NULL keys matching each other."""
-    out = frames[0]
-    for nxt in frames[1:]:
-        other = nxt.withColumnRenamed(key, "_k2")
-        out = (out.join(other, out[key].eqNullSafe(other["_k2"]), "full")
-               .withColumn(key, F.coalesce(F.col(key), F.col("_k2")))
-               .drop("_k2"))
-    return out
-
-
-def last_touch_per_lead(touches: DataFrame, leads: DataFrame) -> DataFrame:
-    """Per lead with a touch: the source of its latest touch (ties by source,
-    medium, campaign ascending, NULLs last)."""
-    credited = latest_visit_per_lead(touches, leads, payload=("source",))
-    return credited.where(F.col("visit").isNotNull()).select(
-        "lead_id", "visitor_id", F.col("visit.source").alias("utm_source"))
+    k = F.col("_k")
+    at_end = F.when(k == 1, 1.0).when(k == 2, 0.5).otherwise(ends)
+    between = F.when(k > 2, (1.0 - 2 * ends) / (k - 2)).otherwise(0.0)
+    runs = (touch_runs(sessions, leads)
+            .withColumns({"_k": F.sum("_touches").over(_so_far()),
+                          # Leads share the number of the run that holds their last touch.
+                          "_run": F.count_if(is_touch()).over(_so_far())})
+            .where(k > 0))
+    same_run = Window.partitionBy("visitor_id", "_run")
+    sums = {}
+    for name, size in (("lead", F.col("_leads")), ("revenue", F.col("_amount"))):
+        given = F.when(is_lead(), size).otherwise(0)
+        sums |= {f"_{name}_first": F.sum(given * at_end).over(_from_here()),
+                 f"_{name}_last": F.sum(F.when(k > 1, given * at_end).otherwise(0.0)).over(same_run),
+                 f"_{name}_between": F.sum(given * between).over(_from_here()),
+                 f"_{name}_not_between": F.sum(given * between).over(same_run)}
+    runs = runs.withColumns({**sums, "_later": F.sum("_leads").over(_from_here())})
+    holds_first = (F.col("_run") == 1).cast("int")
+
+    def credit(name: str) -> Column:
+        return (holds_first * F.col(f"_{name}_first") + F.col(f"_{name}_last")
+                + (F.col("_touches") - holds_first) * F.col(f"_{name}_between") - F.col(f"_{name}_not_between"))
+
+    return _per_campaign(runs.where(is_touch() & (F.col("_later") > 0)), credit("lead"), credit("revenue"))
+
+
+def _last_touch_source() -> Column:
+    """For each row, a struct holding the source of the visitor's latest touch so
+    far (ties by source, medium, campaign ascending, NULLs last)."""
+    key = latest_first_key("_at", TAGS, null_time_first=False)
+    return F.min(F.when(is_touch(), F.struct(key.alias("key"), "source"))).over(_so_far())
 
 
 def attribution_model_comparison(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Leads credited per source under last touch, first touch and linear."""
-    touches = touches_of(sessions)
-    last = (last_touch_per_lead(touches, leads).groupBy("utm_source")
-            .agg(F.count(F.lit(1)).alias("last_click_leads")))
-    first = (first_paid_click_by_lead(sessions, leads).groupBy("utm_source")
-             .agg(F.count(F.lit(1)).alias("first_click_leads")))
-    linear = (linear_credits(timeline(touches, leads)).where(F.col("_lc") > 0)
-              .groupBy(F.col("source").alias("utm_source")).agg(F.sum("_lc").alias("linear_leads")))
-    out = _null_safe_outer([linear, last, first], "utm_source")
-    return out.select("utm_source",
-                      F.coalesce("last_click_leads", F.lit(0)).cast("long").alias("last_click_leads"),
-                      F.coalesce("first_click_leads", F.lit(0)).cast("long").alias("first_click_leads"),
-                      F.coalesce("linear_leads", F.lit(0.0)).alias("linear_leads"))
+    first = F.min(F.when(is_touch(), F.struct(earliest_first_key("_first", TAGS).alias("key"), "source")))
+    runs = _with_linear_shares(touch_runs(sessions, leads)).withColumns(
+        {"_last_touch": _last_touch_source(), "_first_touch": first.over(_so_far())})
+
+    def credit(source: str, last=0, first=0, linear=0.0) -> Column:
+        return F.struct(F.col(source).alias("utm_source"), *[
+            (F.lit(v) if isinstance(v, (int, float)) else v).cast(t).alias(n) for v, t, n in (
+                (last, "long", "last_click_leads"), (first, "long", "first_click_leads"),
+                (linear, "double", "linear_leads"))])
+
+    credits = F.when(is_touch(), F.array(credit("source", linear=F.col("_touches") * F.col("_share")))).otherwise(
+        F.array(credit("_last_touch.source", last=F.col("_leads")), credit("_first_touch.source", first=F.col("_leads"))))
+    return (runs.where((F.col("_share") > 0) & F.col("_k").isNotNull())
+            .select(F.inline(credits)).groupBy("utm_source")
+            .agg(*[F.sum(c).alias(c) for c in ("last_click_leads", "first_click_leads", "linear_leads")]))
 
 
 def assisted_conversions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Per source: leads it closed as last touch and leads it assisted.
 
-    A source is among a lead's touches exactly when the visitor's first touch
-    from that source is at or before the lead, so the number of (lead, source)
-    incidences is a suffix count of leads after each (visitor, source) first
-    touch; the assisted count is that minus the last-touch count.
+    A source is among the touches of exactly the leads after the visitor's first
+    touch from it; those that it did not close, it assisted.
     """
-    touches = touches_of(sessions)
-    last = (last_touch_per_lead(touches, leads).groupBy("utm_source")
-            .agg(F.count(F.lit(1)).alias("last_click_leads")))
-    first_by_source = (touches.groupBy("visitor_id", "source").agg(F.min("visit_date").alias("visit_date")))
-    events = first_by_source.select("visitor_id", F.col("visit_date").alias("_ts"), F.lit(0).alias("_kind"),
-                                    "source", F.lit(0).alias("_is_lead"))
-    lead_events = leads.where(F.col("visitor_id").isNotNull()).select(
-        "visitor_id", F.col("created_at").alias("_ts"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("string").alias("source"), F.lit(1).alias("_is_lead"))
-    counted = running_sum(events.unionByName(lead_events), "visitor_id", "_ts", [F.col("_kind")],
-                          "_is_lead", "_after", reverse=True)
-    touched = (counted.where((F.col("_kind") == 0) & (F.col("_after") > 0))
-               .groupBy(F.col("source").alias("utm_source")).agg(F.sum("_after").alias("_touched")))
-    out = _null_safe_outer([touched, last], "utm_source")
-    lc = F.coalesce("last_click_leads", F.lit(0)).cast("long")
-    return (out.select("utm_source", lc.alias("last_click_leads"),
-                       (F.coalesce("_touched", F.lit(0)) - lc).cast("long").alias("assisted_leads"))
-            .where((F.col("last_click_leads") > 0) | (F.col("assisted_leads") > 0)))
+    runs = touch_runs(sessions, leads).withColumns(
+        {"_last_touch": _last_touch_source(), "_later": F.sum("_leads").over(_from_here())})
+    return (runs.where((F.col("_later") > 0) & F.col("_last_touch").isNotNull())
+            .groupBy("visitor_id", F.when(is_touch(), F.col("source")).otherwise(F.col("_last_touch.source"))
+                     .alias("utm_source"))
+            .agg(F.max(F.when(is_touch(), F.col("_later"))).alias("_touched"),
+                 F.sum("_leads").alias("_closed"))
+            .groupBy("utm_source")
+            .agg(F.sum("_closed").alias("last_click_leads"),
+                 F.sum(F.col("_touched") - F.col("_closed")).alias("assisted_leads")))
 
 
 NO_SOURCE = "(none)"
 
 
+def _visit_positions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Distinct timed visits (``_kind`` 0) with their 1-based position ``_pos`` in
+    the visitor's history, and leads (``_kind`` 1) with their number of visits."""
+    visits = sessions.where(F.col("visit_date").isNotNull() & F.col("visitor_id").isNotNull()).distinct().select(
+        "visitor_id", F.col("visit_date").alias("_ts"), F.lit(0).alias("_kind"), *TAGS, F.lit(1).alias("_one"))
+    created = leads.where(F.col("visitor_id").isNotNull()).select(
+        "visitor_id", F.col("created_at").alias("_ts"), F.lit(1).alias("_kind"), "lead_id", F.lit(0).alias("_one"))
+    order = [F.col("_kind"), *[part for tag in TAGS for part in null_last_key(tag)]]
+    return running_sum(visits.unionByName(created, allowMissingColumns=True), "visitor_id", "_ts", order, "_one", "_pos")
+
+
 def conversion_paths(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Per lead: the run-collapsed sequence of sources of its visitor's timed
     visits (any medium) at or before the lead, and the number of those visits.
@@ -222,7 +229,7 @@ def conversion_paths(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     join on (visitor, position)).  Each lead then takes the runs starting at or
     before its visit count, so the work is the size of the output paths.
     """
-    tl = timeline(touches_of(sessions, paid_only=False), leads)
+    tl = _visit_positions(sessions, leads)
     visits = tl.where(F.col("_kind") == 0).select(
         "visitor_id", "_pos", F.coalesce("source", F.lit(NO_SOURCE)).alias("_src"))
     prev = visits.select("visitor_id", (F.col("_pos") + 1).alias("_pos"), F.col("_src").alias("_prev"))
