@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.functions.columns import is_sale
 from clickledger.operators import attribution as A
 from clickledger.operators import lag
 from clickledger.sources.tables import Tables
@@ -77,3 +80,29 @@ def landing_page_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (traffic.join(leads_per_path, traffic["landing_path"].eqNullSafe(leads_per_path["landing_path"]), "left")
             .select(traffic["landing_path"], "visits", "visitors",
                     F.coalesce("attributed_leads", F.lit(0)).cast("long").alias("attributed_leads")))
+
+
+def creative_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend, clicks, last-paid-click leads, sales and revenue per ad creative, to
+    decide which ads to switch off.
+
+    Each table is summed per creative first and the sums are stacked, so missing
+    tags match each other and a busy creative is never joined.
+    """
+    t = Tables(spark, tables_dir)
+    creative = ("source", "medium", "campaign", "content")
+    paid = A.paid_visits(t.sessions)
+    credited = (A.latest_visit_per_lead(paid, t.leads, ties=creative, payload=creative)
+                .where(F.col("visit").isNotNull()))
+    parts = [
+        paid.groupBy(*[F.col(c).alias(f"utm_{c}") for c in creative]).agg(F.count(F.lit(1)).alias("clicks")),
+        credited.groupBy(*[F.col(f"visit.{c}").alias(f"utm_{c}") for c in creative])
+                .agg(F.count(F.lit(1)).alias("leads"), F.count_if(is_sale()).alias("purchases"),
+                     F.sum("amount").alias("revenue")),
+        *[feed.groupBy(*[f"utm_{c}" for c in creative]).agg(F.sum("daily_spent").alias("spend"))
+          for _, feed in t.ad_feeds()],
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    counts = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("clicks", "leads", "purchases", "revenue")]
+    return (stacked.groupBy(*[f"utm_{c}" for c in creative])
+            .agg(F.sum("spend").cast("long").alias("spend"), *counts))

@@ -9,6 +9,7 @@ from clickledger.operators import crm, economics, spend, traffic
 from clickledger.operators import lag as lag_ops
 from clickledger.operators import attribution as A
 from clickledger.plans.mart import build_mart
+from clickledger.session import stage
 from clickledger.sources.tables import Tables
 
 
@@ -98,35 +99,39 @@ def deal_size_by_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crm.deal_size_by_format(Tables(spark, tables_dir).leads)
 
 
+def dashboard_reports(sessions: DataFrame, leads: DataFrame, feeds: list[tuple[str, DataFrame]],
+                      mart: DataFrame) -> dict[str, DataFrame]:
+    """Every dashboard report by name, its rows in the order the dashboard shows."""
+    clicks = spend.campaign_clicks_and_spend(traffic.campaign_clicks(sessions), spend.campaign_spend(feeds))
+    return {
+        "daily_visits": traffic.daily_visits(sessions).orderBy("visit_date"),
+        "daily_unique_visitors": traffic.daily_unique_visitors(sessions).orderBy("visit_date"),
+        "visits_by_source_daily": traffic.visits_by_source(sessions, "day").orderBy("visit_date"),
+        "visits_by_source_weekly": traffic.visits_by_source(sessions, "week").orderBy("visit_date"),
+        "visits_by_source_monthly": traffic.visits_by_source(sessions, "month").orderBy("visit_date"),
+        "daily_leads": traffic.daily_leads(leads).orderBy("created_date"),
+        "funnel_conversion": economics.funnel_conversion(mart),
+        "funnel_conversion_by_source": economics.funnel_conversion_by_source(mart)
+                                                .orderBy(F.col("lead_from_paid").desc()),
+        "weekly_spend_by_source": economics.weekly_spend_by_source(mart),
+        "channel_payback": economics.channel_payback(mart),
+        "campaign_clicks_and_spend": spend.order_clicks_and_spend(clicks),
+        "unit_economics": economics.unit_economics(mart),
+        "deal_size_by_format": crm.order_deal_size(crm.deal_size_by_format(leads)),
+        "lead_lag_p90": lag_ops.lead_lag_percentile(A.last_click_from_sources(sessions, leads)),
+    }
+
+
 def marketing_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dashboard report refreshed in one job.
 
     Returns one row per report row: the report name and the row as JSON.  The
-    campaign mart and the attribution feeding it appear once in the plan and
-    Spark reuses their shuffles for every report that reads them.
+    campaign mart is computed once and stored for the reports that read it.
     """
     t = Tables(spark, tables_dir)
-    mart = build_mart(t)
-    clicks = traffic.campaign_clicks(t.sessions)
-    reports = {
-        "daily_visits": traffic.daily_visits(t.sessions),
-        "daily_unique_visitors": traffic.daily_unique_visitors(t.sessions),
-        "visits_by_source_daily": traffic.visits_by_source(t.sessions, "day"),
-        "visits_by_source_weekly": traffic.visits_by_source(t.sessions, "week"),
-        "visits_by_source_monthly": traffic.visits_by_source(t.sessions, "month"),
-        "daily_leads": traffic.daily_leads(t.leads),
-        "campaign_mart": mart,
-        "funnel_conversion": economics.funnel_conversion(mart),
-        "funnel_conversion_by_source": economics.funnel_conversion_by_source(mart),
-        "weekly_spend_by_source": economics.weekly_spend_by_source(mart),
-        "channel_payback": economics.channel_payback(mart),
-        "campaign_clicks_and_spend": spend.campaign_clicks_and_spend(clicks, spend.campaign_spend(t.ad_feeds())),
-        "unit_economics": economics.unit_economics(mart),
-        "deal_size_by_format": crm.deal_size_by_format(t.leads),
-        "lead_lag_p90": lag_ops.lead_lag_percentile(A.last_click_from_sources(t.sessions, t.leads)),
-    }
+    mart = stage(build_mart(t), "marketing_dashboard")
     out = None
-    for name, df in reports.items():
+    for name, df in {"campaign_mart": mart, **dashboard_reports(t.sessions, t.leads, t.ad_feeds(), mart)}.items():
         part = df.select(F.lit(name).alias("report"),
                          F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row"))
         out = part if out is None else out.unionByName(part)

@@ -13,8 +13,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """Write ``df`` as Parquet, replacing the previous version.
 
     With ``replace_partitions_only`` only the partitions present in ``df`` are
-    replaced (dynamic partition overwrite) and the others are kept.
+    replaced (dynamic partition overwrite) and the others are kept.  Rows are
+    gathered by partition first, so a partition gets few files; adaptive execution
+    splits one that is too large for a task.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if replace_partitions_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
