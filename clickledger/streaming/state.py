@@ -14,8 +14,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.session import new_work_dir
-
 
 def _slot(root: str, batch_id: int) -> str:
     return f"{root}/slot={batch_id % 2}"
