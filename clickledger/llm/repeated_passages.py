@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +33,8 @@ from clickledger.llm.suffix_arrays import common_prefixes, find_prefixes, suffix
 
 MATCH = 50
 LANDMARK = 16            # bytes, a multiple of eight
-PART_BYTES = 4_000_000   # text in a part of the corpus, and landmarks' share of a shard, about
-ARRAY_BYTES = 4_000_000  # text under one suffix array
+PART_BYTES = 3_000_000   # text in a part of the corpus, and landmarks' share of a shard, about
+ARRAY_BYTES = 2_000_000  # text under one suffix array
 SEPARATOR = b"\xff"      # never part of UTF-8
 
 
@@ -93,39 +93,50 @@ def _unpacked(table: pa.Table, name: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
 
-def _shared_runs(shard: pa.Table, parts: int) -> pa.Table:
-    """The runs of one shard whose landmark occurs in more than one document."""
-    key, doc, start = (_unpacked(shard, n, k) for n, k in (("key", "<u4"), ("doc", "<i8"), ("start", "<u4")))
+def _versions(ids: list, texts: list[bytes]) -> np.ndarray:
+    """The number of each text among the distinct texts of its ``doc_id``."""
+    known: dict = {}
+    for doc_id, text in zip(ids, texts):
+        known.setdefault(doc_id, set()).add(text)
+    number = {(i, t): n for i, found in known.items() if len(found) > 1 for n, t in enumerate(sorted(found))}
+    return np.array([number.get((i, t), 0) if number else 0 for i, t in zip(ids, texts)], np.uint32)
+
+
+def _shared_landmarks(shard: pa.Table, parts: int) -> pa.Table:
+    """The landmarks of one shard that occur in more than one document, for each part that has them."""
+    key, doc = _unpacked(shard, "key", "<u4"), _unpacked(shard, "doc", "<i8")
     order = np.argsort(key, kind="stable")
     heads = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0]))
     several = np.minimum.reduceat(doc[order], heads) != np.maximum.reduceat(doc[order], heads)
     kept = order[np.repeat(several, np.diff(np.append(heads, len(order))))]
-    return _packed(doc[kept] % parts, "part", {"doc": doc[kept], "start": start[kept]})
+    wanted = np.unique((doc[kept] % parts) << 32 | key[kept])
+    found = _packed(wanted >> 32, "part", {"key": wanted.astype(np.uint32)})
+    return found.append_column("shard", pa.array([shard.column("shard")[0].as_py()] * len(found), pa.int32()))
 
 
 def _pieces(docs: pa.Table, shared: pa.Table, shards: int) -> pa.Table:
     """Pieces of one part's texts to compare, by shard, with the places they stand."""
-    names = ["shard", "pieces", "lengths", "piece", "doc", "print", "start"]
+    names = ["shard", "pieces", "lengths", "piece", "doc", "version", "start"]
     empty = pa.table({n: pa.array([], pa.int32() if n == "shard" else pa.binary()) for n in names})
     docs = docs.filter(docs.column("doc_id").is_valid())
     if not docs.num_rows or not shared.num_rows:
         return empty
     texts = docs.column("text").cast(pa.binary()).to_pylist()
     ids, runs = docs.column("doc_id").to_numpy(), Runs(texts, shards)
-    known, wanted = np.unique(ids), _unpacked(shared, "doc", "<i8")
-    places = np.searchsorted(known, wanted) << 32 | _unpacked(shared, "start", "<u4").astype(np.int64)
-    kept = np.flatnonzero(np.isin(np.searchsorted(known, ids)[runs.text] << 32 | runs.start, places))
+    sizes = pc.binary_length(shared.column("key")).to_numpy() // 4
+    wanted = np.repeat(shared.column("shard").to_numpy().astype(np.int64), sizes) << 32 | _unpacked(shared, "key", "<u4")
+    kept = np.flatnonzero(np.isin(runs.shard << 32 | runs.key, wanted))
     kept = kept[np.argsort(runs.shard[kept], kind="stable")]
     if not len(kept):
         return empty
-    prints = np.array([xxhash.xxh32_intdigest(t) for t in texts], np.uint32)
+    versions = _versions(ids.tolist(), texts)
     rows = []
     for group in np.split(kept, np.flatnonzero(np.diff(runs.shard[kept])) + 1):
         number: dict[bytes, int] = {}
         piece = [number.setdefault(runs.piece(r), len(number)) for r in group.tolist()]
         rows.append((int(runs.shard[group[0]]), b"".join(number), np.array([len(p) for p in number], "<u4").tobytes(),
                      np.array(piece, "<u4").tobytes(), ids[runs.text[group]].tobytes(),
-                     prints[runs.text[group]].tobytes(), runs.start[group].astype("<u4").tobytes()))
+                     versions[runs.text[group]].tobytes(), runs.start[group].astype("<u4").tobytes()))
     return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), empty.schema)], names=names)
 
 
@@ -169,7 +180,7 @@ def _covered(shard: pa.Table, parts: int) -> pa.Table:
         here = np.array([number.setdefault(row["pieces"][a:b], len(number)) for a, b in zip([0, *ends], ends)])
         piece.append(here[np.frombuffer(row["piece"], "<u4")])
     piece, doc = np.concatenate(piece), _unpacked(shard, "doc", "<i8")
-    start, prints = _unpacked(shard, "start", "<u4").astype(np.int64), _unpacked(shard, "print", "<u4")
+    start, version = _unpacked(shard, "start", "<u4").astype(np.int64), _unpacked(shard, "version", "<u4")
     own = np.full(len(number), np.iinfo(np.int64).max)
     np.minimum.at(own, piece, doc)
     size = np.array([len(p) for p in number])
@@ -180,29 +191,35 @@ def _covered(shard: pa.Table, parts: int) -> pa.Table:
     strings = size - MATCH + 1
     offset = np.cumsum(strings) - strings
     earlier = first_documents(list(number), own) < np.repeat(own, strings)
-    partly = np.logical_or.reduceat(earlier, offset)
-    for row in np.flatnonzero((doc == own[piece]) & partly[piece]).tolist():
-        at = offset[piece[row]]
-        edge = np.diff(earlier[at:at + strings[piece[row]]].astype(np.int8), prepend=0, append=0)
-        begins, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-        found.append((np.full(len(begins), row), start[row] + begins, start[row] + ends + MATCH - 1))
+    at_end = np.zeros(len(earlier) + 1, bool)
+    at_end[offset], at_end[-1] = True, True
+    begins = np.flatnonzero(earlier & (at_end[:-1] | ~np.concatenate([[False], earlier[:-1]])))
+    ends = np.flatnonzero(earlier & (at_end[1:] | ~np.append(earlier[1:], False)))
+    holder = np.searchsorted(offset, begins, side="right") - 1
+    ranges = np.bincount(holder, minlength=len(number))
+    rows = np.flatnonzero((doc == own[piece]) & (ranges[piece] > 0))
+    many = ranges[piece[rows]]
+    which = np.repeat((np.cumsum(ranges) - ranges)[piece[rows]] - np.cumsum(many) + many, many) + np.arange(many.sum())
+    rows = np.repeat(rows, many)
+    shift = start[rows] - offset[piece[rows]]
+    found.append((rows, shift + begins[which], shift + ends[which] + MATCH))
     rows, begins, ends = (np.concatenate(c) for c in zip(*found))
-    return _packed(doc[rows] % parts, "part", {"doc": doc[rows], "print": prints[rows],
+    return _packed(doc[rows] % parts, "part", {"doc": doc[rows], "version": version[rows],
                                                "begin": begins.astype("<u4"), "end": ends.astype("<u4")})
 
 
 def _remaining(docs: pa.Table, ranges: pa.Table) -> pa.Table:
     """What is left of one part's texts, with the ranges removed."""
-    doc, prints = _unpacked(ranges, "doc", "<i8"), _unpacked(ranges, "print", "<u4")
+    doc, version = _unpacked(ranges, "doc", "<i8"), _unpacked(ranges, "version", "<u4")
     begin, end = _unpacked(ranges, "begin", "<u4").astype(np.int64), _unpacked(ranges, "end", "<u4").astype(np.int64)
-    order = np.lexsort((begin, prints, doc))
-    doc, prints, begin, end = doc[order], prints[order], begin[order], end[order]
-    heads = np.flatnonzero((np.diff(doc, prepend=0) != 0) | (np.diff(prints.astype(np.int64), prepend=-1) != 0))
-    where = {(doc[a], prints[a]): slice(a, b) for a, b in zip(heads, np.append(heads[1:], len(doc)))}
+    order = np.lexsort((begin, version, doc))
+    doc, version, begin, end = doc[order], version[order], begin[order], end[order]
+    heads = np.flatnonzero((np.diff(doc, prepend=0) != 0) | (np.diff(version.astype(np.int64), prepend=-1) != 0))
+    where = {(int(doc[a]), int(version[a])): slice(a, b) for a, b in zip(heads, np.append(heads[1:], len(doc)))}
     ids, texts = docs.column("doc_id").to_pylist(), docs.column("text").cast(pa.binary()).to_pylist()
     kept, spans = [], []
-    for doc_id, text in zip(ids, texts):
-        mine = where.get((doc_id, xxhash.xxh32_intdigest(text))) if doc_id is not None else None
+    for doc_id, text, number in zip(ids, texts, _versions(ids, texts).tolist()):
+        mine = where.get((doc_id, number))
         if mine is None:
             kept.append(text)
             spans.append([])
@@ -234,18 +251,17 @@ def remove_repeated_passages(docs: DataFrame, part_bytes: int = PART_BYTES) -> D
         for batch in by_text_size(batches):
             runs = Runs(batch.column("text").cast(pa.binary()).to_pylist(), shards)
             ids = batch.column("doc_id").to_numpy()
-            yield from _packed(runs.shard, "shard", {"key": runs.key, "doc": ids[runs.text],
-                                                     "start": runs.start.astype("<u4")}).to_batches()
+            yield from _packed(runs.shard, "shard", {"key": runs.key, "doc": ids[runs.text]}).to_batches()
 
     # Functions that run on the executors take one group at a time.
-    shared = (rows.where("doc_id is not null").mapInArrow(landmarks, "shard int, key binary, doc binary, start binary")
-              .groupBy("shard").applyInArrow(lambda t: _shared_runs(t, parts), "part int, doc binary, start binary"))
+    shared = (rows.where("doc_id is not null").mapInArrow(landmarks, "shard int, key binary, doc binary")
+              .groupBy("shard").applyInArrow(lambda t: _shared_landmarks(t, parts), "part int, key binary, shard int"))
     by_part = rows.withColumn("part", F.coalesce(F.pmod("doc_id", F.lit(parts)), F.lit(0)).cast("int"))
     pieces = (by_part.groupBy("part").cogroup(shared.groupBy("part"))
               .applyInArrow(lambda d, s: _pieces(d, s, shards),
-                            "shard int, pieces binary, lengths binary, piece binary, doc binary, print binary, "
+                            "shard int, pieces binary, lengths binary, piece binary, doc binary, version binary, "
                             "start binary"))
     ranges = pieces.groupBy("shard").applyInArrow(
-        lambda t: _covered(t, parts), "part int, doc binary, print binary, begin binary, end binary")
+        lambda t: _covered(t, parts), "part int, doc binary, version binary, begin binary, end binary")
     return by_part.groupBy("part").cogroup(ranges.groupBy("part")).applyInArrow(
         _remaining, "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start:bigint,end:bigint>>")
