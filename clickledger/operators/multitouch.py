@@ -17,6 +17,8 @@ totals by the calendar and the number of campaigns, not by the number of visits.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -67,10 +69,15 @@ def touch_runs(sessions: DataFrame, leads: DataFrame, half_life_days: float = 7.
                  F.sum(F.pow(F.lit(2.0), in_bucket / (half_life_days * DAY_MICROS))).alias("_weight")))
 
 
-def _so_far(*keys: str) -> WindowSpec:
-    """All rows of the visitor up to each row; a lead follows touches of its instant."""
+def _in_order(*keys: str) -> WindowSpec:
+    """The visitor's rows by time; a lead follows touches of its instant."""
     order = [F.col("_at"), F.col("_kind"), *[part for tag in TAGS for part in null_last_key(tag)]]
-    return Window.partitionBy("visitor_id", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return Window.partitionBy("visitor_id", *keys).orderBy(*order)
+
+
+def _so_far(*keys: str) -> WindowSpec:
+    """All rows of the visitor up to each row."""
+    return _in_order(*keys).rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _from_here(*keys: str) -> WindowSpec:
@@ -252,3 +259,80 @@ def conversion_path_counts(sessions: DataFrame, leads: DataFrame) -> DataFrame:
             .groupBy("path")
             .agg(F.count(F.lit(1)).alias("leads"), F.count_if("_sale").alias("purchases"),
                  F.sum("_amt").cast("long").alias("revenue")))
+
+
+def _journeys(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Touch runs and leads with their ``_journey`` and ``_channel``.
+
+    A journey is a visitor's touches since the previous lead.  It ends with the next
+    lead, or stays open.  A channel is a source; leads have none.
+    """
+    earlier_leads = F.count_if(is_lead()).over(_so_far()) - is_lead().cast("int")
+    return touch_runs(sessions, leads).withColumns({
+        "_journey": earlier_leads, "_channel": F.when(is_touch(), F.coalesce("source", F.lit(NO_SOURCE)))})
+
+
+def _removal_credit(steps: pd.DataFrame) -> pd.DataFrame:
+    """Share the leads by how many conversions are lost without each channel.
+
+    ``steps`` counts the moves between channels.  Without a channel, a journey that
+    reaches it ends there, so what is lost is the probability of reaching it times
+    that of converting from it on.
+    """
+    touches = steps[steps["target"].notna()]
+    channels = sorted(touches["target"].unique())
+    number = {name: i for i, name in enumerate(channels)}
+    size = len(channels)
+    # The last row is the start; the last two columns are a lead and an open end.
+    moves = np.zeros((size + 1, size + 2))
+    rows = [number.get(name, size) for name in steps["origin"]]
+    columns = [size + (not lead) if name is None else number[name] for name, lead in zip(steps["target"], steps["lead"])]
+    np.add.at(moves, (rows, columns), steps["moves"].to_numpy())
+    moves /= moves.sum(axis=1, keepdims=True)
+    visits = np.linalg.inv(np.eye(size) - moves[:size, :size])
+    reached = moves[size, :size] @ visits / np.diag(visits)
+    lost = reached * (visits @ moves[:size, size])
+    converted = moves[size, :size] @ visits @ moves[:size, size]
+    return pd.DataFrame({"utm_source": channels, "removal_effect": lost / converted if converted else lost,
+                         "lead_credit": steps["leads"].sum() * lost / (lost.sum() or 1.0)})
+
+
+def markov_chain_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Leads credited to each source by its removal effect in a first-order Markov chain.
+
+    ``removal_effect`` is the share of conversions lost without the source, and
+    ``lead_credit`` shares out the leads that end a journey in that proportion.  The
+    chain is estimated from all journeys; only its counts per pair of sources meet in
+    one task.  Repeated touches of a source do not change the result, so runs of
+    touches stand for single ones; within five minutes they are ordered by their last.
+    """
+    def step(origin: Column, target: Column, lead: Column, leads_: Column) -> Column:
+        return F.struct(origin.alias("origin"), target.alias("target"), lead.alias("lead"), leads_.alias("leads"))
+
+    origin, none = F.lag("_channel").over(_in_order("_journey")), F.lit(None).cast("string")
+    is_last = F.lead("_kind").over(_in_order("_journey")).isNull()
+    steps = _journeys(sessions, leads).withColumns({"_origin": origin, "_open": is_touch() & is_last})
+    arrival = step(F.col("_origin"), F.col("_channel"), is_lead(), F.coalesce("_leads", F.lit(0)))
+    ending = step(F.col("_channel"), none, F.lit(False), F.lit(0).cast("long"))
+    return (steps.where(is_touch() | F.col("_origin").isNotNull())
+            .select(F.inline(F.when(F.col("_open"), F.array(arrival, ending)).otherwise(F.array(arrival))))
+            .where(~F.equal_null("origin", "target"))
+            .groupBy("origin", "target", "lead").agg(F.count(F.lit(1)).alias("moves"), F.sum("leads").alias("leads"))
+            .groupBy().applyInPandas(_removal_credit, "utm_source string, removal_effect double, lead_credit double"))
+
+
+def shapley_channel_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Leads credited to each source by Shapley values over the sets of sources on journeys.
+
+    A set of sources is worth the leads of all journeys that need no other source.
+    The Shapley value of that game splits the leads of each journey equally among its
+    distinct sources, so no subsets need to be listed.  ``journeys`` also counts those
+    without a lead, and ``credit_per_journey`` compares sources of different reach.
+    """
+    sets = (_journeys(sessions, leads).groupBy("visitor_id", "_journey")
+            .agg(F.array_sort(F.collect_set("_channel")).alias("_channels"), F.sum("_leads").alias("_leads"))
+            .groupBy("_channels").agg(F.count(F.lit(1)).alias("_journeys"), F.sum("_leads").alias("_leads")))
+    return (sets.select(F.explode("_channels").alias("utm_source"), "_journeys",
+                        (F.col("_leads") / F.size("_channels")).alias("_credit"))
+            .groupBy("utm_source").agg(F.sum("_credit").alias("lead_credit"), F.sum("_journeys").alias("journeys"))
+            .withColumn("credit_per_journey", F.col("lead_credit") / F.col("journeys")))

@@ -48,3 +48,15 @@ def conversion_path_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leads, purchases and revenue per source path."""
     t = Tables(spark, tables_dir)
     return MT.conversion_path_counts(t.sessions, t.leads)
+
+
+def markov_chain_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads per source by the conversions lost without it."""
+    t = Tables(spark, tables_dir)
+    return MT.markov_chain_attribution(t.sessions, t.leads)
+
+
+def shapley_channel_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads per source by Shapley values over the sources of each journey."""
+    t = Tables(spark, tables_dir)
+    return MT.shapley_channel_attribution(t.sessions, t.leads)

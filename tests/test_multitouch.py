@@ -56,6 +56,29 @@ def test_latest_visit_after_the_last_lead_stands_alone(spark):
     assert got == {("l0", "a"), (None, "b")}
 
 
+def test_channel_models_on_four_journeys(spark):
+    # a, b, lead; c, lead; a lead without touches; a, still open.
+    visits = [("2023-06-01 10:00", "a"), ("2023-06-02 10:00", "b"), ("2023-06-04 10:00", "c"), ("2023-06-07 10:00", "a")]
+    leads = [("2023-06-03 10:00", 1), ("2023-06-05 10:00", 1), ("2023-06-06 10:00", 1)]
+    sessions, leads = tables(spark, visits, leads)
+    markov = {r.utm_source: (r.removal_effect, r.lead_credit)
+              for r in MT.markov_chain_attribution(sessions, leads).collect()}
+    assert markov == {c: (pytest.approx(1 / 2), pytest.approx(2 / 3)) for c in "abc"}
+    shapley = {r.utm_source: (r.lead_credit, r.journeys) for r in MT.shapley_channel_attribution(sessions, leads).collect()}
+    assert shapley == {"a": (0.5, 2), "b": (0.5, 1), "c": (1.0, 1)}
+    assert MT.markov_chain_attribution(sessions.limit(0), leads).count() == 0
+    assert MT.shapley_channel_attribution(sessions.limit(0), leads).count() == 0
+
+
+def test_channel_models_share_out_the_same_leads(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        markov, shapley = (job(spark, str(data_dir / folder)).toPandas()
+                           for job in (jobs.markov_chain_attribution, jobs.shapley_channel_attribution))
+        assert set(markov["utm_source"]) == set(shapley["utm_source"])
+        assert markov["lead_credit"].sum() == pytest.approx(shapley["lead_credit"].sum())
+        assert markov["removal_effect"].between(0, 1 + 1e-9).all()
+
+
 @pytest.mark.parametrize("name", ["linear_attribution", "time_decay_attribution", "position_based_attribution",
                                   "attribution_model_comparison", "assisted_conversions"])
 def test_models_shuffle_visits_once(spark, data_dir, name):
