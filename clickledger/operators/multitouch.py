@@ -44,6 +44,17 @@ def is_lead() -> Column:
     return F.col("_kind") == 1
 
 
+def _events(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Distinct touches (``_kind`` 0) and leads (``_kind`` 1), dealt by visitor and bucket."""
+    touches = (paid_visits(sessions).where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
+               .withColumns({"_ts": F.col("visit_date"), "_kind": F.lit(0)}))
+    created = (leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
+               .select("visitor_id", F.col("created_at").alias("_ts"), F.lit(1).alias("_kind"), "lead_id", "amount"))
+    return (touches.unionByName(created, allowMissingColumns=True)
+            .withColumn("_bucket", bucket_of(F.col("_ts")))
+            .repartition("visitor_id", "_bucket").distinct())
+
+
 def touch_runs(sessions: DataFrame, leads: DataFrame, half_life_days: float = 7.0) -> DataFrame:
     """Runs of touches (``_kind`` 0) and moments with leads (``_kind`` 1).
 
@@ -52,13 +63,7 @@ def touch_runs(sessions: DataFrame, leads: DataFrame, half_life_days: float = 7.
     of the bucket / half-life) over the touches.  Repeated rows count once; rows
     without a visitor or a time take no part.
     """
-    touches = (paid_visits(sessions).where(F.col("visitor_id").isNotNull() & F.col("visit_date").isNotNull())
-               .withColumns({"_ts": F.col("visit_date"), "_kind": F.lit(0)}))
-    created = (leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
-               .select("visitor_id", F.col("created_at").alias("_ts"), F.lit(1).alias("_kind"), "lead_id", "amount"))
-    events = (touches.unionByName(created, allowMissingColumns=True)
-              .withColumn("_bucket", bucket_of(F.col("_ts")))
-              .repartition("visitor_id", "_bucket").distinct())
+    events = _events(sessions, leads)
     from_here_on = Window.partitionBy("visitor_id", "_bucket").orderBy(F.col("_ts").desc())
     in_bucket = epoch_micros("_ts") - F.col("_bucket") * (DEFAULT_BUCKET_SECONDS * 1_000_000)
     return (events.withColumn("_next_lead", F.min(F.when(is_lead(), F.col("_ts"))).over(from_here_on))
@@ -297,26 +302,47 @@ def _removal_credit(steps: pd.DataFrame) -> pd.DataFrame:
                          "lead_credit": steps["leads"].sum() * lost / (lost.sum() or 1.0)})
 
 
+def _moves(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Every move of a journey as ``origin, target, lead, leads``.
+
+    The start has no ``origin``; a lead and an open end have no ``target``.  Touches are
+    taken one by one in time order.  Only the first and last row of a bucket meet those
+    of the visitor's other buckets, so a very busy visitor stays spread over many tasks.
+    """
+    order = [F.col("_ts"), F.col("_kind"), *[part for tag in TAGS for part in null_last_key(tag)]]
+    in_bucket, in_history = (Window.partitionBy(*keys).orderBy(*order)
+                             for keys in (("visitor_id", "_bucket"), ("visitor_id",)))
+    channel = F.when(is_touch(), F.coalesce("source", F.lit(NO_SOURCE)))
+    # Leads of one moment end a journey together.
+    rows = (_events(sessions, leads).groupBy("visitor_id", "_bucket", "_ts", "_kind", *TAGS)
+            .agg(F.count_if(is_lead()).alias("_leads"))
+            .withColumns({"_channel": channel, "_opens": F.lag("_kind").over(in_bucket).isNull(),
+                          "_closes": F.lead("_kind").over(in_bucket).isNull()})
+            .withColumn("_origin", F.lag("_channel").over(in_bucket)))
+    ends = rows.where(F.col("_opens") | F.col("_closes")).withColumns({
+        "_origin": F.lag("_channel").over(in_history), "_last": F.lead("_kind").over(in_history).isNull()})
+
+    def move(origin: str, target: Column, lead: Column, leads_: Column) -> Column:
+        return F.struct(F.col(origin).alias("origin"), target.alias("target"), lead.alias("lead"), leads_.alias("leads"))
+
+    arrival = move("_origin", F.col("_channel"), is_lead(), F.col("_leads"))
+    open_end = move("_channel", F.lit(None).cast("string"), F.lit(False), F.lit(0).cast("long"))
+    between = ends.select(F.inline(F.array_compact(F.array(
+        F.when(F.col("_opens"), arrival), F.when(is_touch() & F.col("_last"), open_end)))))
+    # Repeated touches of a channel are no move, nor is a lead without touches.
+    return (rows.where(~F.col("_opens")).select(arrival.alias("move")).select("move.*").unionByName(between)
+            .where(~F.equal_null("origin", "target")))
+
+
 def markov_chain_attribution(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Leads credited to each source by its removal effect in a first-order Markov chain.
 
     ``removal_effect`` is the share of conversions lost without the source, and
     ``lead_credit`` shares out the leads that end a journey in that proportion.  The
     chain is estimated from all journeys; only its counts per pair of sources meet in
-    one task.  Repeated touches of a source do not change the result, so runs of
-    touches stand for single ones; within five minutes they are ordered by their last.
+    one task.
     """
-    def step(origin: Column, target: Column, lead: Column, leads_: Column) -> Column:
-        return F.struct(origin.alias("origin"), target.alias("target"), lead.alias("lead"), leads_.alias("leads"))
-
-    origin, none = F.lag("_channel").over(_in_order("_journey")), F.lit(None).cast("string")
-    is_last = F.lead("_kind").over(_in_order("_journey")).isNull()
-    steps = _journeys(sessions, leads).withColumns({"_origin": origin, "_open": is_touch() & is_last})
-    arrival = step(F.col("_origin"), F.col("_channel"), is_lead(), F.coalesce("_leads", F.lit(0)))
-    ending = step(F.col("_channel"), none, F.lit(False), F.lit(0).cast("long"))
-    return (steps.where(is_touch() | F.col("_origin").isNotNull())
-            .select(F.inline(F.when(F.col("_open"), F.array(arrival, ending)).otherwise(F.array(arrival))))
-            .where(~F.equal_null("origin", "target"))
+    return (_moves(sessions, leads)
             .groupBy("origin", "target", "lead").agg(F.count(F.lit(1)).alias("moves"), F.sum("leads").alias("leads"))
             .groupBy().applyInPandas(_removal_credit, "utm_source string, removal_effect double, lead_credit double"))
 

@@ -70,6 +70,15 @@ def test_channel_models_on_four_journeys(spark):
     assert MT.shapley_channel_attribution(sessions.limit(0), leads).count() == 0
 
 
+@pytest.mark.parametrize("times", [("10:00", "10:01", "10:02", "10:03"), ("10:03", "10:04", "10:05", "10:15")])
+def test_markov_chain_keeps_returns_to_a_channel(spark, times):
+    # a, b, a, lead: half of the moves from a lead to b, which always leads back.
+    *visits, lead = [f"2023-06-01 {t}" for t in times]
+    found = MT.markov_chain_attribution(*tables(spark, list(zip(visits, "aba")), [(lead, 1), (lead, 2)])).collect()
+    assert {r.utm_source: (r.removal_effect, r.lead_credit) for r in found} == {
+        "a": (pytest.approx(1), pytest.approx(4 / 3)), "b": (pytest.approx(1 / 2), pytest.approx(2 / 3))}
+
+
 def test_channel_models_share_out_the_same_leads(spark, data_dir):
     for folder in ("sf0.001", "odd"):
         markov, shapley = (job(spark, str(data_dir / folder)).toPandas()
