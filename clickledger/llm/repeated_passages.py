@@ -5,7 +5,10 @@ a document with a smaller ``doc_id``.  Strings are compared on the texts as give
 and never across documents.
 
 The strings of a text are cut into runs with a common landmark, the smallest hash
-of ``LANDMARK`` bytes inside the string.  Equal strings have equal landmarks, so:
+of ``LANDMARK`` bytes inside the string.  Bytes that a sample shows to be common, such
+as those of a short footer, are a landmark only for strings that hold nothing else;
+otherwise all surroundings of the footer would meet in one task.  Equal strings have
+equal landmarks, whatever the sample shows, so:
 
 1. landmarks are dealt to shards by hash, where those of a single document drop out;
 2. the remaining runs, as short pieces of text, go to the shard of their landmark;
@@ -35,26 +38,45 @@ MATCH = 50
 LANDMARK = 16            # bytes, a multiple of eight
 PART_BYTES = 3_000_000   # text in a part of the corpus, and landmarks' share of a shard, about
 ARRAY_BYTES = 2_000_000  # text under one suffix array
+SAMPLE_BYTES = 4_000_000  # text searched for common landmarks, about
+SAMPLE_GROUPS = 16
 SEPARATOR = b"\xff"      # never part of UTF-8
 
 
+def _hashes(joined: bytes) -> np.ndarray:
+    """A 63-bit hash of the ``LANDMARK`` bytes from each position on; ``joined`` has twice as many of padding."""
+    size = len(joined) - 2 * LANDMARK
+    words = words_at(np.frombuffer(joined, np.uint8), size + LANDMARK - 8, "<u8") * np.uint64(0x9E3779B97F4A7C15)
+    words ^= words >> np.uint64(32)
+    key = words[:size].copy()
+    for offset in range(8, LANDMARK, 8):
+        key *= np.uint64(0xC2B2AE3D27D4EB4F)
+        key += words[offset:offset + size]
+    key *= np.uint64(0xBF58476D1CE4E5B9)
+    key ^= key >> np.uint64(31)
+    key >>= np.uint64(1)
+    return key
+
+
 class Runs:
-    """Runs of string starts with a common landmark in a list of texts."""
+    """Runs of string starts with a common landmark in a list of texts.
+
+    ``common`` has the sorted hashes that are landmarks only where there is no other.
+    """
 
-    def __init__(self, texts: list[bytes], shards: int) -> None:
+    def __init__(self, texts: list[bytes], shards: int, common: np.ndarray) -> None:
         self.joined = b"".join(texts) + bytes(2 * LANDMARK)
         size = len(self.joined) - 2 * LANDMARK
         lengths = np.array([len(t) for t in texts], np.int64)
         self.begin = np.cumsum(lengths) - lengths
-        data = np.frombuffer(self.joined, np.uint8)
-        words = words_at(data, size + LANDMARK - 8, "<u8") * np.uint64(0x9E3779B97F4A7C15)
-        words ^= words >> np.uint64(32)
-        key = words[:size].copy()
-        for offset in range(8, LANDMARK, 8):
-            key *= np.uint64(0xC2B2AE3D27D4EB4F)
-            key += words[offset:offset + size]
-        key *= np.uint64(0xBF58476D1CE4E5B9)
-        key ^= key >> np.uint64(31)
+        key = _hashes(self.joined)
+        if len(common):
+            # Few hashes share their leading bits with a common one.
+            leading = np.zeros(1 << 20, bool)
+            leading[common >> np.uint64(43)] = True
+            maybe = np.flatnonzero(leading[key >> np.uint64(43)])
+            near = common[np.minimum(np.searchsorted(common, key[maybe]), len(common) - 1)]
+            key[maybe[near == key[maybe]]] |= np.uint64(1 << 63)
         span, reach = MATCH - LANDMARK + 1, 1  # hashes in a string; hashes reduced so far
         while reach < span:
             step = min(reach, span - reach)
@@ -71,6 +93,13 @@ class Runs:
         self.shard = ((mixed >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
         self.key = mixed.astype(np.uint32)
 
+    def once_a_text(self) -> np.ndarray:
+        """One run for each landmark of each text."""
+        landmark = self.shard << 32 | self.key
+        order = np.lexsort((landmark, self.text))
+        new = (np.diff(landmark[order], prepend=-1) != 0) | (np.diff(self.text[order], prepend=-1) != 0)
+        return order[new]
+
     def piece(self, run: int) -> bytes:
         """All bytes of the strings of one run."""
         at = self.begin[self.text[run]] + self.start[run]
@@ -102,6 +131,30 @@ def _versions(ids: list, texts: list[bytes]) -> np.ndarray:
     return np.array([number.get((i, t), 0) if number else 0 for i, t in zip(ids, texts)], np.uint32)
 
 
+def common_landmarks(rows: DataFrame, total: int, part_bytes: int = PART_BYTES) -> np.ndarray:
+    """Sorted hashes of the bytes whose surroundings would fill a part, judged by a sample of ``rows``.
+
+    ``total`` is the size of all texts.  The sample only decides how evenly the work is spread.
+    """
+    share = min(1.0, SAMPLE_BYTES / max(total, 1))
+    most = max(part_bytes / (2 * MATCH) * share, 3)
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches):
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            key = _hashes(b"".join(texts) + bytes(2 * LANDMARK))
+            yield from _packed((key % np.uint64(SAMPLE_GROUPS)).astype(np.int64), "part", {"key": key}).to_batches()
+
+    def counted(group: pa.Table) -> pa.Table:
+        key, count = np.unique(_unpacked(group, "key", "<i8"), return_counts=True)
+        return pa.table({"keys": pa.array([key[count > most].tobytes()], pa.binary())})
+
+    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    found = (chosen.select("text").mapInArrow(sampled, "part int, key binary")
+             .groupBy("part").applyInArrow(counted, "keys binary").collect())
+    return np.sort(np.frombuffer(b"".join(bytes(r[0]) for r in found), "<u8"))
+
+
 def _shared_landmarks(shard: pa.Table, parts: int) -> pa.Table:
     """The landmarks of one shard that occur in more than one document, for each part that has them."""
     key, doc = _unpacked(shard, "key", "<u4"), _unpacked(shard, "doc", "<i8")
@@ -114,7 +167,7 @@ def _shared_landmarks(shard: pa.Table, parts: int) -> pa.Table:
     return found.append_column("shard", pa.array([shard.column("shard")[0].as_py()] * len(found), pa.int32()))
 
 
-def _pieces(docs: pa.Table, shared: pa.Table, shards: int) -> pa.Table:
+def _pieces(docs: pa.Table, shared: pa.Table, shards: int, common: np.ndarray) -> pa.Table:
     """Pieces of one part's texts to compare, by shard, with the places they stand."""
     names = ["shard", "pieces", "lengths", "piece", "doc", "version", "start"]
     empty = pa.table({n: pa.array([], pa.int32() if n == "shard" else pa.binary()) for n in names})
@@ -122,7 +175,7 @@ def _pieces(docs: pa.Table, shared: pa.Table, shards: int) -> pa.Table:
     if not docs.num_rows or not shared.num_rows:
         return empty
     texts = docs.column("text").cast(pa.binary()).to_pylist()
-    ids, runs = docs.column("doc_id").to_numpy(), Runs(texts, shards)
+    ids, runs = docs.column("doc_id").to_numpy(), Runs(texts, shards, common)
     sizes = pc.binary_length(shared.column("key")).to_numpy() // 4
     wanted = np.repeat(shared.column("shard").to_numpy().astype(np.int64), sizes) << 32 | _unpacked(shared, "key", "<u4")
     kept = np.flatnonzero(np.isin(runs.shard << 32 | runs.key, wanted))
@@ -246,19 +299,21 @@ def remove_repeated_passages(docs: DataFrame, part_bytes: int = PART_BYTES) -> D
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = shards = int(total // part_bytes) + 1
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    common = common_landmarks(rows, total, part_bytes)
 
     def landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
-            runs = Runs(batch.column("text").cast(pa.binary()).to_pylist(), shards)
-            ids = batch.column("doc_id").to_numpy()
-            yield from _packed(runs.shard, "shard", {"key": runs.key, "doc": ids[runs.text]}).to_batches()
+            runs = Runs(batch.column("text").cast(pa.binary()).to_pylist(), shards, common)
+            once, ids = runs.once_a_text(), batch.column("doc_id").to_numpy()
+            yield from _packed(runs.shard[once], "shard",
+                               {"key": runs.key[once], "doc": ids[runs.text[once]]}).to_batches()
 
     # Functions that run on the executors take one group at a time.
     shared = (rows.where("doc_id is not null").mapInArrow(landmarks, "shard int, key binary, doc binary")
               .groupBy("shard").applyInArrow(lambda t: _shared_landmarks(t, parts), "part int, key binary, shard int"))
     by_part = rows.withColumn("part", F.coalesce(F.pmod("doc_id", F.lit(parts)), F.lit(0)).cast("int"))
     pieces = (by_part.groupBy("part").cogroup(shared.groupBy("part"))
-              .applyInArrow(lambda d, s: _pieces(d, s, shards),
+              .applyInArrow(lambda d, s: _pieces(d, s, shards, common),
                             "shard int, pieces binary, lengths binary, piece binary, doc binary, version binary, "
                             "start binary"))
     ranges = pieces.groupBy("shard").applyInArrow(

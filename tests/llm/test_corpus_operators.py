@@ -91,6 +91,18 @@ def test_repeated_passages_match_the_plain_rule(spark, monkeypatch, array_bytes)
     assert {r.doc_id: bytes(r.kept) for r in found.collect()} == first_occurrence_removal(rows)
 
 
+def test_surroundings_of_a_short_footer_do_not_meet(spark):
+    rng = random.Random(2)
+    footer = "all rights reserved by the publisher"
+    texts = ["".join(rng.choices("abcdefgh ", k=90)) + footer + "".join(rng.choices("abcdefgh ", k=90)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    common = repeated_passages.common_landmarks(docs, sum(map(len, texts)), 3000)
+    runs = repeated_passages.Runs([t.encode() for t in texts], 1, common)
+    assert np.unique(runs.key, return_counts=True)[1].max() < 40
+    found = repeated_passages.remove_repeated_passages(docs, 3000).collect()
+    assert {r.doc_id: bytes(r.kept) for r in found} == first_occurrence_removal(enumerate(texts))
+
+
 def test_repeated_passages_handle_odd_rows(odd_docs):
     found = repeated_passages.remove_repeated_passages(odd_docs).collect()
     assert len(found) == 13 and all(r.kept is not None for r in found)
