@@ -29,6 +29,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TELLING = re.compile(r"[0-9@]+")
 SPACE = " \t\n\r\x0b\x0c"
+BETWEEN = SPACE + ",;"
+PART = re.compile(r"[^\x20\x09-\x0D,;](?:[^,;]|[,;](?![\x20\x09-\x0D]))*")
 CONTEXT_WORDS = 3  # read on either side of a word with a digit or an at sign
 
 # Training sentences, made up for this purpose: <kind:...> marks personal data.
@@ -234,6 +236,28 @@ def telling_windows(text: str) -> list[list[tuple[int, int]]]:
     return [words[max(part[0] - CONTEXT_WORDS, 0):part[-1] + CONTEXT_WORDS + 1] for part in np.split(told, cuts)]
 
 
+def _parts(text: str, start: int, stop: int, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """What the field adds in a labelled range: the parts outside the ``taken`` spans, cut after
+    a comma or semicolon that ends a word."""
+    inside = sorted((s, e) for _, s, e in taken if s < stop and start < e)
+    at = start
+    for begin, end in [*inside, (stop, stop)]:
+        a, b = at, max(begin, at)
+        # The rest of a word that holds a taken span belongs to that span.
+        while a > start and a < b and text[a] not in BETWEEN:
+            a += 1
+        while b < stop and a < b and text[b - 1] not in BETWEEN:
+            b -= 1
+        for m in PART.finditer(text, a, b):
+            first, last = m.span()
+            while first < last and text[last - 1] in ".,;:!?\"'>" + SPACE:
+                last -= 1
+            whole = m.span() == (start, stop)
+            if first < last and (whole or TELLING.search(text, first, last)):
+                yield first, last
+        at = max(at, end)
+
+
 def find_spans(texts: list[str], field: ShapeField) -> tuple[list, list]:
     """Per text, the spans of the patterns and those that the field adds to them.
 
@@ -249,11 +273,9 @@ def find_spans(texts: list[str], field: ShapeField) -> tuple[list, list]:
             end = at + 1
             while end < len(words) and given[end] == given[at]:
                 end += 1
-            start, stop = words[at][0], words[end - 1][1]
-            while start < stop and texts[i][stop - 1] in ".,;:!?\"'>":
-                stop -= 1
-            if given[at] and start < stop and not any(s < stop and start < e for _, s, e in standard[i]):
-                added[i].append((given[at] - 1, start, stop))
+            if given[at]:
+                added[i] += [(given[at] - 1, *part)
+                             for part in _parts(texts[i], words[at][0], words[end - 1][1], standard[i])]
             at = end
     return standard, added
 

@@ -158,6 +158,23 @@ def test_personal_data_spans(odd_docs):
     assert personal_data.find_personal_data(odd_docs).count() == 13
 
 
+class AllPhones:
+    """Labels every word as part of a phone number."""
+
+    def decode(self, sequences):
+        return [[4] * len(words) for words in sequences]
+
+
+def test_numbers_side_by_side_are_separate_spans():
+    # Made-up phone numbers.
+    texts = ["+1 202 555 0143, 555 0188", "555 0142; 555 0188.", "555 0142,+1 202 555 0143", "(+1 202 555 0143)x"]
+    standard, added = personal_data.find_spans(texts, AllPhones())
+    assert [[t[a:b] for _, a, b in s] for t, s in zip(texts, standard)] == [
+        ["+1 202 555 0143"], [], ["+1 202 555 0143"], ["+1 202 555 0143"]]
+    assert [[t[a:b] for _, a, b in s] for t, s in zip(texts, added)] == [
+        ["555 0188"], ["555 0142", "555 0188"], ["555 0142"], []]
+
+
 def test_archives_return_every_page(spark):
     long = "<p>" + "payload " * 200
     rows = [(1, "http://a.example/x", long), (2, None, long), (3, "http://b.example/é\n", "short"), (4, "", "short"),
