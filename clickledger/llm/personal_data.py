@@ -122,7 +122,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 def _shape(word: str) -> str:
     """Letters as a or A, digits as 0, other characters as they are."""
-    return "".join("0" if "0" <= c <= "9" else "a" if c.islower() else "A" if c.isalpha() else c for c in word[:40])
+    return "".join("0" if "0" <= c <= "9" else "a" if c.islower() else "A" if c.isalpha() else c for c in word)
 
 
 def _features(words: list[str]) -> list[tuple[str, ...]]:

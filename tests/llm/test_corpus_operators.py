@@ -175,6 +175,12 @@ def test_numbers_side_by_side_are_separate_spans():
         ["555 0188"], ["555 0142", "555 0188"], ["555 0142"], []]
 
 
+def test_long_addresses_are_found():
+    address = "office" * 8 + "@server1"  # made up
+    _, added = personal_data.find_spans([f"write to {address} about the keys"], personal_data.ShapeField())
+    assert added == [[(0, 9, 9 + len(address))]]
+
+
 def test_archives_return_every_page(spark):
     long = "<p>" + "payload " * 200
     rows = [(1, "http://a.example/x", long), (2, None, long), (3, "http://b.example/é\n", "short"), (4, "", "short"),
