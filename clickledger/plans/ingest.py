@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators import ingest
-from clickledger.sources.sinks import write_table
 from clickledger.sources.tables import Tables
 
 
@@ -17,18 +16,3 @@ def sessions_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ad_spend_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both spend feeds stacked with the feed name, valid and distinct."""
     return ingest.clean_ad_spend(Tables(spark, tables_dir).ad_feeds())
-
-
-def run_sessions_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write clean visits partitioned by visit day and the quarantine; a rerun
-    replaces both."""
-    s = Tables(spark, tables_dir).sessions
-    write_table(ingest.clean_sessions(s), f"{out_dir}/sessions_clean", ["visit_day"])
-    write_table(ingest.quarantined_sessions(s), f"{out_dir}/sessions_quarantine")
-
-
-def run_ad_spend_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write clean spend partitioned by campaign date and the quarantine."""
-    feeds = Tables(spark, tables_dir).ad_feeds()
-    write_table(ingest.clean_ad_spend(feeds), f"{out_dir}/ad_spend_clean", ["campaign_date"])
-    write_table(ingest.quarantined_ad_spend(feeds), f"{out_dir}/ad_spend_quarantine")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from clickledger.operators import attribution as A
 from clickledger.operators import mart as M
 from clickledger.operators.quality import bot_visitor_ids
+from clickledger.session import new_work_dir
+from clickledger.sources.sinks import store_table
 from clickledger.sources.tables import Tables
 
 
@@ -34,11 +36,16 @@ def campaign_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_mart(Tables(spark, tables_dir))
 
 
-def campaign_mart_reconciled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mart variant whose total cost equals total spend of both feeds."""
+def campaign_mart_reconciled(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Mart variant whose total cost equals total spend of both feeds.
+
+    It is written to ``table_path`` as a table partitioned by visit day, replacing an
+    earlier one.
+    """
     t = Tables(spark, tables_dir)
     funnel = M.daily_campaign_funnel(A.last_paid_click_by_visitor(t.sessions, t.leads))
-    return M.reconciled_mart(funnel, M.merged_ad_spend(t.ad_feeds()))
+    mart = M.reconciled_mart(funnel, M.merged_ad_spend(t.ad_feeds()))
+    return store_table(mart, table_path or new_work_dir(spark, "campaign_mart_reconciled"), ["visit_date"])
 
 
 def campaign_mart_without_bots(spark: SparkSession, tables_dir: str, limit: int = 50) -> DataFrame:

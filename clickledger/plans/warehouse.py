@@ -10,16 +10,10 @@ from clickledger.operators import crm, ingest
 from clickledger.operators import mart as M
 from clickledger.plans.dashboard import dashboard_reports
 from clickledger.session import new_work_dir
-from clickledger.sources.sinks import export_csv, write_table
+from clickledger.sources.sinks import export_csv, store_table, write_table
 from clickledger.sources.tables import AD_FEEDS, Tables
 
 
-def _store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` in place of the table at ``path`` and return the stored table."""
-    write_table(df, path, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
 def refresh_warehouse(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Rebuild everything under ``out_dir`` from the raw tables of ``tables_dir``.
 
@@ -33,16 +27,16 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     ``table_name, rows_written, rows_quarantined, money_total``.
     """
     raw, tables = Tables(spark, tables_dir), f"{out_dir}/tables"
-    visits = _store(ingest.clean_sessions(raw.sessions), f"{tables}/sessions_ingest", ["visit_day"])
-    spend = _store(ingest.clean_ad_spend(raw.ad_feeds()), f"{tables}/ad_spend_ingest", ["campaign_date"])
-    leads = _store(crm.current_lead_state(raw.leads, raw.lead_changes), f"{tables}/leads_upsert")
-    bad_visits = _store(ingest.quarantined_sessions(raw.sessions), f"{out_dir}/quarantine/sessions")
-    bad_spend = _store(ingest.quarantined_ad_spend(raw.ad_feeds()), f"{out_dir}/quarantine/ad_spend")
+    visits = store_table(ingest.clean_sessions(raw.sessions), f"{tables}/sessions_ingest", ["visit_day"])
+    spend = store_table(ingest.clean_ad_spend(raw.ad_feeds()), f"{tables}/ad_spend_ingest", ["campaign_date"])
+    leads = store_table(crm.current_lead_state(raw.leads, raw.lead_changes), f"{tables}/leads_upsert")
+    bad_visits = store_table(ingest.quarantined_sessions(raw.sessions), f"{out_dir}/quarantine/sessions")
+    bad_spend = store_table(ingest.quarantined_ad_spend(raw.ad_feeds()), f"{out_dir}/quarantine/ad_spend")
 
     feeds = [(name, spend.where(F.col("feed") == name).drop("feed")) for name, _ in AD_FEEDS]
-    credited = _store(A.last_paid_click_by_lead(visits, leads), f"{tables}/lead_attribution")
+    credited = store_table(A.last_paid_click_by_lead(visits, leads), f"{tables}/lead_attribution")
     funnel = M.daily_campaign_funnel(A.last_paid_click_by_visitor(visits, leads))
-    mart = _store(M.campaign_mart(funnel, M.daily_ad_spend(feeds)), f"{tables}/campaign_mart", ["visit_date"])
+    mart = store_table(M.campaign_mart(funnel, M.daily_ad_spend(feeds)), f"{tables}/campaign_mart", ["visit_date"])
 
     export_csv(M.order_mart(mart), f"{out_dir}/exports/campaign_mart")
     export_csv(A.top_attributed_leads(credited), f"{out_dir}/exports/top_paid_click_leads")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampType
 
 # Text form of zoneless timestamps in exports: milliseconds, no zone.
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -27,19 +29,33 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` in place of the table at ``path`` and return the stored table."""
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def _export_field(name: str, kind: DataType) -> Column:
+    """A value as it stands in an export; NULL is an empty field."""
+    value = F.col(f"`{name}`")
+    if isinstance(kind, (TimestampType, TimestampNTZType)):
+        value = F.date_format(value, EXPORT_TIMESTAMP_FORMAT)
+    elif isinstance(kind, StringType):
+        value = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(value.cast("string"), F.lit(""))
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header, NULL as an empty field, timestamps to milliseconds.
-    Text is quoted only where it holds a separator, quote or line break; an empty
-    text is written as ``""`` and so differs from NULL.
+    Text is always quoted, so that ids made of digits stay text; numbers are not.
 
-    An ordered ``df`` is written as ordered part files (a range partitioning),
-    so no single task has to hold the whole export.
+    An ordered ``df`` is written as ordered part files (a range partitioning), each
+    with the header, so no single task has to hold the whole export.
     """
-    (df.write.mode("overwrite")
-     .option("header", True)
-     .option("encoding", "UTF-8")
-     .option("nullValue", None)
-     .option("emptyValue", '""')
-     .option("timestampNTZFormat", EXPORT_TIMESTAMP_FORMAT)
-     .option("dateFormat", "yyyy-MM-dd")
-     .csv(path))
+    header = ",".join(df.columns)
+    line = F.concat_ws(",", *[_export_field(f.name, f.dataType) for f in df.schema])
+    # The lower 33 bits number the rows of a partition.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line)).write.mode("overwrite").text(path)
+    if df.sparkSession.read.text(path).isEmpty():
+        df.sparkSession.createDataFrame([(header,)], "header string").coalesce(1).write.mode("overwrite").text(path)

@@ -63,8 +63,9 @@ def test_ratio_is_rounded_once(spark):
     assert tuple(row) == (0.0, 0.01, -0.01, None)
 
 
-def test_export_writes_null_as_an_empty_field(spark, tmp_path):
-    export_csv(spark.createDataFrame([("007", None, 1)], "id string, note string, n int").coalesce(1),
-               str(tmp_path / "out"))
-    text = next((tmp_path / "out").glob("part-*")).read_text(encoding="utf-8")
-    assert text == "id,note,n\n007,,1\n"
+def test_export_quotes_text_and_leaves_null_empty(spark, tmp_path):
+    rows = spark.createDataFrame([("007", None, 1), ('say "é", ok', "", None)], "id string, note string, n int")
+    for name, table, lines in (("some", rows.coalesce(1), '"007",,1\n"say ""é"", ok","",\n'), ("none", rows.limit(0), "")):
+        export_csv(table, str(tmp_path / name))
+        text = "".join(p.read_text(encoding="utf-8") for p in (tmp_path / name).glob("part-*"))
+        assert text == "id,note,n\n" + lines

@@ -30,6 +30,10 @@ def test_refresh_can_be_repeated_and_publishes_in_order(spark, data_dir, tmp_pat
     header, rows = exported(out / "exports" / "top_paid_click_leads")
     amounts = [int(r[header.index("amount")]) for r in rows]
     assert len(rows) == 10 and amounts == sorted(amounts, reverse=True)
+    lines = [line for p in sorted((out / "exports" / "top_paid_click_leads").glob("part-*"))
+             for line in p.read_text(encoding="utf-8").splitlines()[1:]]
+    ids = [r[header.index("lead_id")] for r in rows]
+    assert all(f',"{lead_id}",' in line for lead_id, line in zip(ids, lines) if lead_id)
     assert spark.read.parquet(str(out / "quarantine" / "sessions")).where("reason IS NULL").count() == 0
     assert {p.name for p in (out / "reports").iterdir()} >= {"daily_visits", "funnel_conversion", "deal_size_by_format"}
 
@@ -39,12 +43,22 @@ def test_lead_store_takes_the_feed_in_parts(spark, data_dir, tmp_path):
     t = Tables(spark, source)
     t.leads.write.parquet(str(tables / "leads.parquet"))
     middle = t.lead_changes.agg(F.percentile_approx("change_id", 0.5)).first()[0]
-    for part in (F.col("change_id") > middle, F.col("change_id") <= middle, F.lit(True), F.lit(True)):
+    highest = t.lead_changes.agg(F.max("change_id")).first()[0]
+    for part in (F.col("change_id") > middle, F.col("change_id") <= middle, F.lit(True), F.lit(True), F.lit(False)):
         t.lead_changes.where(part).write.mode("overwrite").parquet(str(tables / "lead_changes.parquet"))
         got = rows_of(crm.leads_upsert(spark, str(tables), str(store)))
+        assert spark.read.parquet(str(store / "applied")).first()[0] == highest
     assert got == rows_of(current_lead_state(t.leads, t.lead_changes))
     assert len(list((store / "versions").glob("slot=*"))) == 2
-    assert spark.read.parquet(str(store / "applied")).first()[0] == t.lead_changes.agg(F.max("change_id")).first()[0]
+
+
+def test_history_and_reconciled_mart_are_tables(spark, data_dir, tmp_path):
+    tables = str(data_dir / "odd")
+    for job, path in ((crm.lead_history, tmp_path / "history"), (mart.campaign_mart_reconciled, tmp_path / "mart")):
+        for _ in range(2):
+            got = job(spark, tables, str(path))
+        assert rows_of(spark.read.parquet(str(path)).select(*got.columns)) == rows_of(got)
+    assert all(p.name.startswith(("visit_date=", "_", ".")) for p in (tmp_path / "mart").iterdir())
 
 
 def test_dashboard_holds_every_report(spark, data_dir):
