@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.operators import crm, economics, spend, traffic
+from clickledger.operators import browsing, crm, economics, spend, traffic
 from clickledger.operators import lag as lag_ops
 from clickledger.operators import attribution as A
 from clickledger.plans.mart import build_mart
@@ -38,6 +38,11 @@ def visits_by_source_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.visits_by_source(Tables(spark, tables_dir).sessions, "month")
 
 
+def browsing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits in browsing sessions that end after half an hour without a visit."""
+    return browsing.browsing_sessions(Tables(spark, tables_dir).sessions)
+
+
 def daily_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leads created per day."""
     return traffic.daily_leads(Tables(spark, tables_dir).leads)
