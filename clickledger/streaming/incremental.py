@@ -28,6 +28,15 @@ MART_SCHEMA = ("utm_source string, utm_medium string, utm_campaign string, visit
 COUNTS = ("visitors_count", "total_cost", "leads_count", "purchases_count", "revenue")
 
 
+def read_mark(spark: SparkSession, marks: str, version: int) -> dt.datetime:
+    """The latest load time that had been read when ``version`` was stored."""
+    return spark.read.parquet(f"{marks}/v={version}").first()[0]
+
+
+def store_mark(spark: SparkSession, marks: str, version: int, reached: dt.datetime) -> None:
+    spark.createDataFrame([(reached,)], "loaded_at timestamp_ntz").write.mode("overwrite").parquet(f"{marks}/v={version}")
+
+
 def read_incremental_mart(spark: SparkSession, mart_path: str) -> DataFrame:
     """The stored mart without marker rows, in the mart's column order."""
     return (spark.read.schema(MART_SCHEMA).parquet(mart_path)
@@ -63,7 +72,7 @@ def campaign_mart_incremental(spark: SparkSession, tables_dir: str, work_dir: st
     done = last_committed(spark, state)
     visits = t.sessions
     if done is not None:
-        mark = spark.read.parquet(f"{marks}/v={done}").first()[0]
+        mark = read_mark(spark, marks, done)
         visits = visits.where(F.col("loaded_at") >= F.lit(mark).cast("timestamp_ntz"))
     reached = visits.agg(F.max("loaded_at")).first()[0] or (mark if done is not None else dt.datetime.min)
     winners = stage(merge_winners(read_version(spark, state, WINNER_SCHEMA), visits), "winners")
@@ -71,6 +80,6 @@ def campaign_mart_incremental(spark: SparkSession, tables_dir: str, work_dir: st
     rows = stage(M.campaign_mart(funnel, M.daily_ad_spend(t.ad_feeds())).select(*M.MART_COLUMNS), "mart")
     _rewrite_changed_days(rows, mart_path, first=done is None)
     version = 0 if done is None else done + 1
-    spark.createDataFrame([(reached,)], "loaded_at timestamp_ntz").write.mode("overwrite").parquet(f"{marks}/v={version}")
+    store_mark(spark, marks, version, reached)
     commit_version(spark, state, version, winners)
     return read_incremental_mart(spark, mart_path)
