@@ -15,6 +15,7 @@ import struct
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,9 @@ from pyspark.sql import DataFrame
 
 from clickledger.llm.batches import by_text_size
 
-CACHED_WORDS = 2 ** 19
-CACHED_CHUNKS = 2 ** 19  # of text between spaces
+CACHE_BYTES = 96_000_000  # of remembered words, and as much of text between spaces
+CACHED_CHARS = 64
+ENTRY_BYTES = 100         # that a dictionary needs for an entry, about
 TEXT_BYTES = 2_000_000  # of text turned into tokens at a time
 # A merge in the segment tree is one integer: rank, merged token, position.
 POSITION_BITS, TOKEN_BITS = 26, 17
@@ -44,16 +46,20 @@ def byte_symbols() -> list[str]:
 
 
 class _Remembered(dict):
-    """Results of ``make`` by key, up to ``limit`` of them; frequent keys come early."""
+    """Results of ``make`` by key, up to about ``limit`` bytes; frequent keys come early.
 
-    def __init__(self, make: Callable[[str], bytes], limit: int) -> None:
+    Long keys, such as text without spaces, hardly ever come again and are not kept.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], limit: int = CACHE_BYTES) -> None:
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.free = make, limit
 
     def __missing__(self, key: str) -> bytes:
         value = self.make(key)
-        if len(self) < self.limit:
+        if self.free > 0 and len(key) <= CACHED_CHARS:
             self[key] = value
+            self.free -= getsizeof(key) + getsizeof(value) + ENTRY_BYTES
         return value
 
 
@@ -87,8 +93,8 @@ class WordBpe:
             merged = rank << TOKEN_BITS | self.vocab[left + right]
             self.merges[self.vocab[left], self.vocab[right]] = merged << POSITION_BITS
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self._word_ids = _Remembered(self.encode_word, CACHED_WORDS)
-        self._chunk_ids = _Remembered(self._encode_chunk, CACHED_CHUNKS)
+        self._word_ids = _Remembered(self.encode_word)
+        self._chunk_ids = _Remembered(self._encode_chunk)
 
     def encode_word(self, word: str) -> bytes:
         """Token ids of one word as little-endian unsigned 32-bit integers."""
@@ -175,7 +181,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     ``token_ids`` holds little-endian unsigned 32-bit ids, the form in which
     training shards are stored; ``decoded`` is their text.  Null and empty texts
-    have no tokens.  ``tokenizer_file`` is read once, where the job is started.
+    have no tokens, repeated rows get equal results, and an empty table an empty one.  ``tokenizer_file`` is read once, where the job is started.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())

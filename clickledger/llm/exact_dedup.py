@@ -55,9 +55,12 @@ class DigestIndex:
         return self.spark.read.schema("digest string, keep_id bigint").parquet(self.path)
 
 
-def mark_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def mark_duplicates(docs: DataFrame, index: DigestIndex, batches: int = 2) -> DataFrame:
     """Add ``docs`` to ``index`` and decide for each row whether it stays.
 
+    They are added in ``batches`` of about equal size, larger ids first, so that each is
+    only joined and appended for what those before it lack.
+
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``, one row per input
     row.  ``keep_id`` is the indexed keeper, which may come from an earlier batch;
     ``group_size`` counts the equal texts of this batch.  Null text equals empty
@@ -66,7 +69,13 @@ def mark_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     An empty input gives an empty result.
     """
     digests = stage(text_digests(docs), "dedup-digests")
-    index.add(digests)
+    shares = [i / batches for i in range(batches - 1, 0, -1)]
+    cuts = digests.agg(F.percentile_approx("doc_id", [*shares, 0.0], 100)).first()[0] or [None]
+    upper = None
+    for lower in [*cuts[:-1], None]:
+        part = digests if lower is None else digests.where(F.col("doc_id") >= lower)
+        index.add(part if upper is None else part.where(F.col("doc_id").isNull() | (F.col("doc_id") < upper)))
+        upper = lower
     sizes = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
     groups = stage(sizes.join(index.keepers(), "digest"), "dedup-groups")
     return digests.join(groups, "digest").select(

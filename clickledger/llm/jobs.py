@@ -75,7 +75,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and list their records."""
     folder = new_work_dir(spark, "web-archive")
     files = web_archive.write_archives(web_archive.with_references(pages(spark, tables_dir)), folder)
-    return web_archive.read_archives(spark, files, payloads=False).select(
+    return web_archive.read_archives(files, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

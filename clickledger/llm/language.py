@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.llm.batches import by_text_size
+from clickledger.session import stage
 
 PROFILE_SIZE = 300
 UNDETERMINED = "und"
@@ -151,9 +152,12 @@ def keep_identified(docs: DataFrame, min_score: float = 0.0) -> DataFrame:
     Rows are dropped when their language is undetermined or scores ``min_score`` or
     less, that is, when the text shares no n-gram with any profile.  The columns of
     ``docs`` stay as they are, except that a null ``lang`` becomes the predicted one.
+    Without a single labelled text there is nothing to judge by, and all rows stay.
     """
     ids = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    model = learn_profiles(docs)
+    model = stage(learn_profiles(docs), "language-profiles")
+    if model.isEmpty():
+        return docs
     packed = docs.select(ids.alias("doc_id"), "text")
     found = identify_languages(packed, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > min_score))
     return found.select(*[F.coalesce("doc_id.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"doc_id.`{c}`")

@@ -4,7 +4,8 @@ Every source gets a share of the whole corpus by weight, but never more than
 ``max_repeats`` times its own size; what a small source cannot take goes to the
 others by weight.  A document is then repeated floor(rate) times, plus one copy
 drawn with the remaining fraction as probability.  The draw is a seeded hash of
-the document id, so reruns and retried tasks agree.
+the document id, so reruns and retried tasks agree.  Each source uses the one of a few
+seeds that brings its words nearest to its target.
 
 Only one row per source is ever gathered in a single task.
 """
@@ -18,6 +19,7 @@ from clickledger.session import stage
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 HASH_BITS = 53  # as many as a double holds exactly
+SEEDS = 64      # tried for each source
 
 
 def word_count(text: str) -> Column:
@@ -56,12 +58,29 @@ def source_targets(sizes: DataFrame, weight_cycle: tuple[float, ...] = (1, 2, 3)
                         .otherwise(F.lit(0.0))))
 
 
-def copies(rate: Column, doc_id: Column, seed: int) -> Column:
+def copies(rate: Column, doc_id: Column, seed: Column) -> Column:
     """How often a document is emitted: floor(rate) plus a seeded draw of the rest."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 64 - HASH_BITS) / F.lit(float(2 ** HASH_BITS))
+    draw = F.shiftrightunsigned(F.xxhash64(seed, doc_id), 64 - HASH_BITS) / F.lit(float(2 ** HASH_BITS))
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
 
 
+def source_plan(sizes: DataFrame, weight_cycle: tuple[float, ...], max_repeats: float, seed: int) -> DataFrame:
+    """``source_targets`` with a ``seed`` for each source, stored.
+
+    One draw per document leaves a source with few or uneven documents off its target.
+    So ``SEEDS`` seeds are tried in one pass over the stored ``sizes``, and each source
+    takes the one whose words come nearest; the smaller seed of two equally near.
+    """
+    targets = stage(source_targets(sizes, weight_cycle, max_repeats), "mixing-targets")
+    joined = sizes.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
+    seeds = range(seed, seed + SEEDS)
+    taken = [F.sum(F.col("d.size") * copies(F.col("t.rate"), F.col("d.doc_id"), F.lit(s))).alias(f"taken_{s}") for s in seeds]
+    off = [F.struct(F.abs(F.col(f"taken_{s}") - F.col("target")).alias("off"), F.lit(s).alias("seed")) for s in seeds]
+    tried = joined.groupBy("t.source", "t.source_size", "t.target", "t.rate").agg(*taken)
+    return stage(tried.select("source", "source_size", "target", "rate", F.array_min(F.array(*off))["seed"].alias("seed")),
+                 "mixing-plan")
+
+
 def planned_copies(docs: DataFrame, weight_cycle: tuple[float, ...] = (1, 2, 3), max_repeats: float = 3,
                    seed: int = 17) -> DataFrame:
     """The mix as a plan: ``doc_id, size, source_size, target, rate, copies``.
@@ -72,10 +91,10 @@ def planned_copies(docs: DataFrame, weight_cycle: tuple[float, ...] = (1, 2, 3),
     the stored counts.
     """
     sizes = stage(docs.select("doc_id", "source", word_count("text").alias("size")), "mixing-sizes")
-    targets = stage(source_targets(sizes, weight_cycle, max_repeats), "mixing-targets")
-    joined = sizes.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")), "left")
+    plan = source_plan(sizes, weight_cycle, max_repeats, seed)
+    joined = sizes.alias("d").join(plan.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")), "left")
     return joined.select("d.doc_id", "d.size", "t.source_size", "t.target", "t.rate",
-                         copies(F.col("t.rate"), F.col("d.doc_id"), seed).alias("copies"))
+                         copies(F.col("t.rate"), F.col("d.doc_id"), F.col("t.seed")).alias("copies"))
 
 
 def mix_sources(docs: DataFrame, weight_cycle: tuple[float, ...] = (1, 2, 3), max_repeats: float = 3,
@@ -85,10 +104,10 @@ def mix_sources(docs: DataFrame, weight_cycle: tuple[float, ...] = (1, 2, 3), ma
     All columns of ``docs`` are returned as they are, whatever their names; the
     null and repeated-row rules are those of ``planned_copies``.
     """
-    sizes = docs.select("source", word_count("text").alias("size"))
-    targets = stage(source_targets(sizes, weight_cycle, max_repeats), "mixing-targets")
+    sizes = stage(docs.select("doc_id", "source", word_count("text").alias("size")), "mixing-sizes")
+    plan = source_plan(sizes, weight_cycle, max_repeats, seed)
     rows = docs.select("doc_id", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    times = copies(F.col("t.rate"), F.col("d.doc_id"), seed)
-    return (rows.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")), "inner")
+    times = copies(F.col("t.rate"), F.col("d.doc_id"), F.col("t.seed"))
+    return (rows.alias("d").join(plan.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")), "inner")
             .select("d.row", F.explode(F.array_repeat(F.lit(True), times.cast("int"))))
             .select("row.*"))

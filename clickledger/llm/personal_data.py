@@ -13,6 +13,7 @@ Spans are counted in code points, with an exclusive end.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,10 @@ from pyspark.sql import DataFrame
 from clickledger.llm.batches import by_text_size
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# Four numbers start where a number starts; without that, long numbers are read again from each digit.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -31,6 +34,7 @@ TELLING = re.compile(r"[0-9@]+")
 SPACE = " \t\n\r\x0b\x0c"
 BETWEEN = SPACE + ",;"
 PART = re.compile(r"[^\x20\x09-\x0D,;](?:[^,;]|[,;](?![\x20\x09-\x0D]))*")
+DECODED_WORDS = 16_384  # held at once while labels are found
 CONTEXT_WORDS = 3  # read on either side of a word with a digit or an at sign
 
 # Training sentences, made up for this purpose: <kind:...> marks personal data.
@@ -101,17 +105,17 @@ def _small(part: str) -> bool:
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """Spans in standard form as ``(kind number, start, end)``, sorted."""
     spans = []
-    # An address holds no white space, so only words with an at sign can match.
     at, done = text.find("@"), 0
     while at >= 0:
         start = at
-        while start > done and text[start - 1] not in SPACE:
+        while start > done and text[start - 1] in MAILBOX:
             start -= 1
-        end = at
-        while end < len(text) and text[end] not in SPACE:
-            end += 1
-        spans += [(0, m.start(), m.end()) for m in EMAIL.finditer(text, start, end)]
-        done, at = end, text.find("@", end)
+        host = MAIL_HOST.match(text, at + 1)
+        done = at + 1
+        if host and start < at:
+            spans.append((0, start, host.end()))
+            done = host.end()
+        at = text.find("@", done)
     spans += [(1, m.start(), m.end()) for m in IP.finditer(text) if all(map(_small, m[0].split(".")))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(d := _digits(m[0])) <= 19 and _luhn(d):
@@ -201,25 +205,48 @@ class ShapeField:
             pairs += (np.exp(joint) * real[:, t, None, None]).sum(axis=0)
         return state, pairs
 
-    def decode(self, sequences: list[list[str]], batch: int = 512) -> list[list[int]]:
-        """The most probable labels of each word sequence, in batches of similar length."""
+    def _scores(self, sequences: list[list[str]], start: int, stop: int) -> np.ndarray:
+        """Label scores of the words from ``start`` to ``stop`` of each sequence, which may end earlier."""
+        scores = np.zeros((len(sequences), stop - start, len(KINDS) + 1))
+        first = max(start - 1, 0)  # features look at the words beside
+        for row, words in enumerate(sequences):
+            features = _features(words[first:stop + 1])[start - first:stop - first]
+            if features:
+                numbers = [[self.number.get(f, len(self.number)) for f in fs] for fs in features]
+                scores[row, :len(features)] = self.weights[numbers].sum(axis=1)
+        return scores
+
+    def decode(self, sequences: list[list[str]]) -> list[list[int]]:
+        """The most probable labels of each word sequence.
+
+        Sequences of similar length are decoded side by side, as many as have
+        ``DECODED_WORDS`` words together, and long ones in steps of so many words.
+        """
         found: list[list[int]] = [[] for _ in sequences]
-        order = sorted(range(len(sequences)), key=lambda i: len(sequences[i]))
-        for start in range(0, len(order), batch):
-            part = order[start:start + batch]
-            rows, lengths = self._encode([sequences[i] for i in part])
-            scores = self.weights[rows].sum(axis=2)
-            best, back = scores[:, 0], []
-            for t in range(1, rows.shape[1]):
-                choices = best[:, :, None] + self.moves
-                live = (t < lengths)[:, None]
-                back.append(np.where(live, choices.argmax(axis=1), np.arange(choices.shape[1])))
-                best = np.where(live, choices.max(axis=1) + scores[:, t], best)
-            path = [best.argmax(axis=1)]
-            for step in reversed(back):
-                path.append(step[np.arange(len(part)), path[-1]])
-            labels = np.stack(path[::-1], axis=1)
-            for i, row, length in zip(part, labels, lengths):
+        waiting = sorted(range(len(sequences)), key=lambda i: len(sequences[i]))
+        while waiting:
+            longest = len(sequences[waiting[-1]])
+            part = waiting[-max(1, DECODED_WORDS // max(longest, 1)):]
+            del waiting[-len(part):]
+            lengths = np.array([len(sequences[i]) for i in part])
+            step = max(1, DECODED_WORDS // len(part))
+            best, back = None, np.zeros((max(longest - 1, 0), len(part), len(KINDS) + 1), np.int8)
+            for start in range(0, longest, step):
+                scores = self._scores([sequences[i] for i in part], start, min(start + step, longest))
+                for t in range(start, start + scores.shape[1]):
+                    if best is None:
+                        best = scores[:, 0]
+                        continue
+                    choices = best[:, :, None] + self.moves
+                    live = (t < lengths)[:, None]
+                    back[t - 1] = np.where(live, choices.argmax(axis=1), np.arange(choices.shape[1]))
+                    best = np.where(live, choices.max(axis=1) + scores[:, t - start], best)
+            labels = np.zeros((max(longest, 1), len(part)), np.int8)
+            if best is not None:
+                labels[-1] = best.argmax(axis=1)
+            for t in range(longest - 1, 0, -1):
+                labels[t - 1] = back[t - 1][np.arange(len(part)), labels[t]]
+            for i, row, length in zip(part, labels.T, lengths):
                 found[i] = row[:length].tolist()
         return found
 
@@ -236,10 +263,22 @@ def telling_windows(text: str) -> list[list[tuple[int, int]]]:
     return [words[max(part[0] - CONTEXT_WORDS, 0):part[-1] + CONTEXT_WORDS + 1] for part in np.split(told, cuts)]
 
 
-def _parts(text: str, start: int, stop: int, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """What the field adds in a labelled range: the parts outside the ``taken`` spans, cut after
+def _joined(spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """What the spans cover, as ranges in order."""
+    ranges: list[tuple[int, int]] = []
+    for start, end in sorted(s[1:] for s in spans):
+        if ranges and start <= ranges[-1][1]:
+            ranges[-1] = (ranges[-1][0], max(end, ranges[-1][1]))
+        else:
+            ranges.append((start, end))
+    return ranges
+
+
+def _parts(text: str, start: int, stop: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What the field adds in a labelled range: the parts outside the ``taken`` ranges, cut after
     a comma or semicolon that ends a word."""
-    inside = sorted((s, e) for _, s, e in taken if s < stop and start < e)
+    first = bisect_right(taken, start, key=lambda r: r[1])
+    inside = taken[first:bisect_left(taken, stop, lo=first, key=lambda r: r[0])]
     at = start
     for begin, end in [*inside, (stop, stop)]:
         a, b = at, max(begin, at)
@@ -264,6 +303,7 @@ def find_spans(texts: list[str], field: ShapeField) -> tuple[list, list]:
     An added span never overlaps a pattern's span.
     """
     standard = [pattern_spans(t) for t in texts]
+    taken = [_joined(spans) for spans in standard]
     windows = [(i, w) for i, t in enumerate(texts) for w in telling_windows(t)]
     labels = field.decode([[texts[i][a:b] for a, b in w] for i, w in windows])
     added: list[list[tuple[int, int, int]]] = [[] for _ in texts]
@@ -275,7 +315,7 @@ def find_spans(texts: list[str], field: ShapeField) -> tuple[list, list]:
                 end += 1
             if given[at]:
                 added[i] += [(given[at] - 1, *part)
-                             for part in _parts(texts[i], words[at][0], words[end - 1][1], standard[i])]
+                             for part in _parts(texts[i], words[at][0], words[end - 1][1], taken[i])]
             at = end
     return standard, added
 
@@ -283,7 +323,7 @@ def find_spans(texts: list[str], field: ShapeField) -> tuple[list, list]:
 def find_personal_data(docs: DataFrame, labelled: list[str] | None = None) -> DataFrame:
     """``doc_id, spans`` for every row and whole text of ``docs``.
 
-    ``spans`` is an array of ``kind, start, end, added`` in the order of ``KINDS``,
+    Repeated rows get equal results and an empty table an empty one.  ``spans`` is an array of ``kind, start, end, added`` in the order of ``KINDS``,
     then of ``start``; ``added`` marks what the field found beyond the patterns.  It
     is empty for a text without personal data, a null text included.  The field is
     trained where the job is started, on a few dozen sentences.

@@ -154,7 +154,10 @@ def similar_links(nodes: DataFrame, max_bits: int = 3, shard_rows: int = SHARD_R
     """
     count = nodes.count()
     depth = max(0, int(np.ceil(np.log2(max(count, 1) / shard_rows))))
-    sample = nodes.select("fingerprint").orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(SAMPLE_ROWS).collect()
+    # Each task offers only its share of the sample.
+    share = int(min(1.0, 2 * SAMPLE_ROWS / max(count, 1)) * (1 << 30))
+    place = F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 30))
+    sample = nodes.select("fingerprint").where(place < share).orderBy(place, "fingerprint").limit(SAMPLE_ROWS).collect()
     top = _Tree(np.array([r[0] for r in sample], "i8").view("u8"), 1, depth)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,11 +196,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     Repeated rows get equal results; an empty input gives an empty result.
     """
     prints = stage(fingerprints(docs, shingle_words), "simhash-prints")
-    nodes = stage(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")),
+    nodes = stage(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")),
                   "simhash-nodes")
-    components = connected_components(similar_links(nodes, max_bits))
-    labelled = stage(nodes.join(components, "node", "left")
-                     .select("fingerprint", F.coalesce("component", "node").alias("component_id")), "simhash-labels")
+    links = similar_links(nodes.select("fingerprint", F.col("fingerprint").alias("node")), max_bits)
+    groups = stage(nodes.join(connected_components(links).withColumnRenamed("node", "fingerprint"), "fingerprint"),
+                   "simhash-groups")
+    named = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    linked = groups.join(named, "component").select("fingerprint", "component_id")
+    labelled = stage(nodes.join(linked, "fingerprint", "left")
+                     .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")), "simhash-labels")
     return prints.join(labelled, "fingerprint", "left").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
@@ -205,9 +212,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The document with the smallest id of each component, with all its columns.
 
-    Rows without ``doc_id`` cannot be told apart and stay.
+    Rows without ``doc_id`` cannot be told apart and stay.  Different texts that share a
+    ``doc_id`` are only dropped together, so no text goes for another's sake.
     """
-    dropped = (near_duplicates(docs, shingle_words, max_bits)
-               .where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct())
+    found = near_duplicates(docs, shingle_words, max_bits)
+    dropped = (found.groupBy(F.col("doc_id").alias("dropped_id")).agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("go"))
+               .where("go").select("dropped_id"))
     rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return rows.join(dropped, rows.doc_id == dropped.dropped_id, "left_anti").select("row.*")

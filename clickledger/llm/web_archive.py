@@ -7,7 +7,7 @@ of another one are stored as revisits without it.
 
 Tasks write under names of their own and report them; only reported files belong
 to the archive, so a task that is lost and repeated leaves no double records.  The
-folder must be one that pyarrow can write to from every executor.
+folder must be one that pyarrow can write to and read from on every executor.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.llm.batches import by_text_size
@@ -34,6 +34,7 @@ DICTIONARY_FRAME = 0x184D2A5D   # magic number of the skippable frame
 DICTIONARY_BYTES = 64_000
 SAMPLE_BYTES = 4_000_000        # of records the dictionary is built from
 FILE_BYTES = 32_000_000         # of uncompressed records in a file, about
+MOST_TASKS = 20_000             # that read archives
 REVISIT_BYTES = 1000            # shorter payloads are always stored
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FOUND = ("page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, "
@@ -106,15 +107,18 @@ def unpack(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     stream = io.BufferedReader(reader, 1 << 20)
     while stream.readline():
         headers = {}
-        while (line := stream.readline().strip()):
+        while (line := stream.readline().rstrip(b"\r\n")):
             name, _, value = line.decode().partition(": ")
             headers[name.lower()] = value
         yield headers, stream.read(int(headers["content-length"]))
         stream.read(4)
 
 
-def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> list[str]:
-    """Write the rows of ``with_references`` under ``folder`` and return the files' paths."""
+def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+    """Write the rows of ``with_references`` under ``folder`` and return the files, as a stored table ``path``.
+
+    Every row becomes one record, repeated rows included; an empty table gives no file.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
@@ -124,7 +128,7 @@ def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:0
             name = f"{uuid.uuid4().hex}.warc.zst"
             with store.open_output_stream(f"{root}/{name}", compression=None) as out:
                 out.write(pack(held))
-            return pa.RecordBatch.from_arrays([pa.array([name])], ["name"])
+            return pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"])], ["path"])
 
         for batch in by_text_size(batches, "html"):
             columns = [batch.column(c).to_pylist() for c in ("page_id", "url", "html", "digest", "refers_to")]
@@ -137,12 +141,11 @@ def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:0
         if held:
             yield save()
 
-    names = stage(records.select("page_id", "url", "html", "digest", "refers_to").mapInArrow(run, "name string"),
-                  "archive-files")
-    return [f"{folder}/{r.name}" for r in names.collect()]
+    return stage(records.select("page_id", "url", "html", "digest", "refers_to").mapInArrow(run, "path string"),
+                 "archive-files")
 
 
-def read_archives(spark: SparkSession, files: list[str], payloads: bool = True) -> DataFrame:
+def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
     """One row per record of ``files``: ``page_id, url, record_type, payload_bytes,
     payload_digest, refers_to, payload``.
 
@@ -150,8 +153,6 @@ def read_archives(spark: SparkSession, files: list[str], payloads: bool = True)
     those of a revisit from its headers.  ``payload`` is null for revisits, and for
     all rows without ``payloads``.  No files give an empty result.
     """
-    if not files:
-        return spark.createDataFrame([], FOUND)
     schema = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
     kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
 
@@ -171,9 +172,12 @@ def read_archives(spark: SparkSession, files: list[str], payloads: bool = True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch.column("content"):
+            for path in batch.column("path").to_pylist():
+                store, place = fs.FileSystem.from_uri(path)
+                with store.open_input_stream(place, compression=None) as file:
+                    content = file.read()
                 rows, size = [], 0
-                for row in rows_of(content.as_py()):
+                for row in rows_of(content):
                     rows.append(row)
                     size += row[3] if payloads else 1000
                     if size > 8_000_000:
@@ -182,4 +186,5 @@ def read_archives(spark: SparkSession, files: list[str], payloads: bool = True)
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], schema)
 
-    return spark.read.format("binaryFile").load(files).select("content").mapInArrow(run, FOUND)
+    # The table of paths is small, so it is dealt by number: a file or a few to each task.
+    return files.select("path").repartition(min(max(files.count(), 1), MOST_TASKS)).mapInArrow(run, FOUND)

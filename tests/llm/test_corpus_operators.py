@@ -5,10 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import sys
+import time
+import tracemalloc
 import uuid
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickledger.llm import (bpe, exact_dedup, fuzzy_hash, language, mixing, personal_data, repeated_passages, simhash,
@@ -126,6 +130,9 @@ def test_mix_reaches_targets_and_is_repeatable(spark, odd_docs):
     assert rows["c"].target == pytest.approx(3 * rows[None].target)
     plan = sorted(map(str, mixing.planned_copies(odd_docs).collect()))
     assert plan == sorted(map(str, mixing.planned_copies(odd_docs).collect())) and len(plan) == 13
+    even = spark.createDataFrame([(i, "a " * (1 + i % 90), f"s{i % 7}") for i in range(3500)], "doc_id long, text string, source string")
+    for row in mixing.planned_copies(even).groupBy("target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect():
+        assert row.taken % row.target < 0.01 * row.target or row.taken % row.target > 0.99 * row.target
     mixed = mixing.mix_sources(odd_docs)
     assert mixed.columns == odd_docs.columns
     assert mixed.count() == sum(r.copies for r in mixing.planned_copies(odd_docs).collect())
@@ -187,11 +194,13 @@ def test_archives_return_every_page(spark):
             (5, "http://c.example", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     files = web_archive.write_archives(web_archive.with_references(pages), new_work_dir(spark, "test-archive"))
-    found = {r.page_id: r for r in web_archive.read_archives(spark, files).collect()}
+    found = {r.page_id: r for r in web_archive.read_archives(files).collect()}
     assert (found[1].record_type, found[1].refers_to, found[1].payload_bytes) == ("revisit", 2, len(long))
     assert bytes(found[2].payload).decode() == long and found[1].payload_digest == hashlib.sha1(long.encode()).hexdigest()
     assert [found[i].record_type for i in (3, 4, 5)] == ["response"] * 3 and found[5].payload_bytes == 0
-    assert web_archive.write_archives(web_archive.with_references(pages.limit(0)), new_work_dir(spark, "none")) == []
+    assert [found[i].url for i in (1, 2, 4)] == ["http://a.example/x", None, ""]
+    none = web_archive.write_archives(web_archive.with_references(pages.limit(0)), new_work_dir(spark, "none"))
+    assert none.count() == 0 and web_archive.read_archives(none).count() == 0
 
 
 def test_url_rules_and_model(spark):
@@ -205,6 +214,67 @@ def test_url_rules_and_model(spark):
     assert (found[4].verdict, found[5].verdict) == ("block", "allow")
 
 
+def test_caches_have_a_ceiling():
+    rng = random.Random(9)
+    cache = bpe._Remembered(str.encode, limit=100_000)
+    texts = ["".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(rng.choice([2, 5, 500]))) for _ in range(5000)]
+    assert all(cache[t] == t.encode() for t in texts * 2)
+    held = sum(sys.getsizeof(k) + sys.getsizeof(v) + bpe.ENTRY_BYTES for k, v in cache.items())
+    assert 90_000 < held < 101_000 and max(map(len, cache)) <= bpe.CACHED_CHARS
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    text = " ".join(f"word{i}" for i in range(400))
+    rows = [(1, text), (2, text + " more"), (3, text + " end"), (3, "something else")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted([text, text + " end", "something else"])
+
+
+def test_documents_without_any_language_stay(odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    assert language.keep_identified(unlabelled).count() == 13
+
+
+def test_digests_in_several_batches(spark, odd_docs):
+    found = [sorted(map(str, exact_dedup.mark_duplicates(odd_docs, new_index(spark), n).collect())) for n in (1, 2, 5)]
+    assert found[0] == found[1] == found[2]
+
+
+def test_long_texts_of_numbers_are_read_in_steps():
+    field = personal_data.ShapeField()
+    rng = random.Random(4)
+    numbers = " ".join(str(rng.randint(0, 10 ** 6)) for _ in range(40_000))
+    tracemalloc.start()
+    _, added = personal_data.find_spans(["call 555 0188 now"] * 511 + [numbers + " call 555 0188 now"], field)  # made up
+    assert tracemalloc.get_traced_memory()[1] < 150_000_000
+    tracemalloc.stop()
+    assert added[:511] == [[(3, 5, 13)]] * 511
+    sequence = [numbers.split()[:500], ["call", "555", "0188"], []]
+    whole = field.decode(sequence)
+    assert [len(w) for w in whole] == [500, 3, 0] and whole[1] == [0, 4, 4]
+
+
+def test_long_runs_of_digits_take_seconds():
+    field, began = personal_data.ShapeField(), time.monotonic()
+    for text in ("1" * 10 ** 6, "a" * 10 ** 6 + "@", "1." * 10 ** 5, "a@" * 10 ** 5):
+        assert personal_data.find_spans([text], field)[0][0] == [(1, 8 * i, 8 * i + 7) for i in range(25_000) if text[1] == "."]
+    assert time.monotonic() - began < 20
+
+
+def test_the_field_finds_unseen_forms():
+    # Made-up contact data in sentences that are not among the training ones.
+    told = ["Please phone 555 0123 before Friday", "his office number: (312) 555-0176", "text me at 415-555-0102 please",
+            "call 020 7946 0018 for a table", "You may ring 0161 496 0777 at night", "send it to maria@localhost today",
+            "questions go to help@mailhost now", "write to k.jones@intranet about it", "the host 192.168.4.20:8080 is slow",
+            "our card 4222-2222-2222 was lost", "fax (020) 7946-0991 is off"]
+    plain = ["The war of 1870 lasted 10 months", "It has 320 pages and 12 maps", "room 14 opens at 9:30",
+             "They sold 4,500 units in 2019", "section 3.2 has 7 tables", "He ran 100 metres in 10.2 seconds",
+             "about 60% of 900 people", "bus 24 leaves at 17:45", "build 7.4.1 came on 2021-03-09"]
+    standard, added = personal_data.find_spans(told + plain, personal_data.ShapeField())
+    found = [bool(a or s) for a, s in zip(added, standard)]
+    assert sum(found[:len(told)]) >= 0.8 * len(told) and sum(found[len(told):]) <= 1
+
+
 def test_fingerprints_find_edited_texts():
     rng = random.Random(1)
     texts = [" ".join(str(rng.getrandbits(30)) for _ in range(300)) for _ in range(20)]
