@@ -49,6 +49,10 @@ class DigestIndex:
          .write.mode("append").insertInto(self.table))
         self.spark.catalog.refreshTable(self.table)
 
+    def close(self) -> None:
+        """Take the table out of the catalogue.  Its files stay, and opening the same path goes on with them."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def keepers(self) -> DataFrame:
         """All indexed digests, read without the bucket layout so that a join on
         them can be split when one digest has very many documents."""

@@ -54,7 +54,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents repeat another's text, and which copy stays."""
-    return exact_dedup.mark_duplicates(documents(spark, tables_dir), new_digest_index(spark))
+    index = new_digest_index(spark)
+    marked = exact_dedup.mark_duplicates(documents(spark, tables_dir), index)
+    index.close()
+    return marked
 
 
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:

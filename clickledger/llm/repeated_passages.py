@@ -38,8 +38,9 @@ MATCH = 50
 LANDMARK = 16            # bytes, a multiple of eight
 PART_BYTES = 3_000_000   # text in a part of the corpus, and landmarks' share of a shard, about
 ARRAY_BYTES = 2_000_000  # text under one suffix array
-SAMPLE_BYTES = 4_000_000  # text searched for common landmarks, about
-SAMPLE_GROUPS = 16
+SAMPLE_BYTES = 4_000_000  # text searched for common landmarks, at least about
+SAMPLE_SHARE = 1 / 2000   # of a large corpus, enough to see each landmark that would fill a part
+GROUP_BYTES = 250_000     # of the sample counted in a task
 SEPARATOR = b"\xff"      # never part of UTF-8
 
 
@@ -136,14 +137,15 @@ def common_landmarks(rows: DataFrame, total: int, part_bytes: int = PART_BYTES)
 
     ``total`` is the size of all texts.  The sample only decides how evenly the work is spread.
     """
-    share = min(1.0, SAMPLE_BYTES / max(total, 1))
+    share = min(1.0, max(SAMPLE_BYTES / max(total, 1), SAMPLE_SHARE))
+    groups = int(share * total // GROUP_BYTES) + 1
     most = max(part_bytes / (2 * MATCH) * share, 3)
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             key = _hashes(b"".join(texts) + bytes(2 * LANDMARK))
-            yield from _packed((key % np.uint64(SAMPLE_GROUPS)).astype(np.int64), "part", {"key": key}).to_batches()
+            yield from _packed((key % np.uint64(groups)).astype(np.int64), "part", {"key": key}).to_batches()
 
     def counted(group: pa.Table) -> pa.Table:
         key, count = np.unique(_unpacked(group, "key", "<i8"), return_counts=True)
