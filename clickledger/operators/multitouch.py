@@ -219,6 +219,7 @@ def assisted_conversions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
 
 
 NO_SOURCE = "(none)"
+MOST_CHANNELS = 5000  # in the matrix of a Markov chain, which then takes 200 MB
 
 
 def _visit_positions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
@@ -241,7 +242,9 @@ def conversion_paths(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     join on (visitor, position)).  Each lead then takes the runs starting at or
     before its visit count, so the work is the size of the output paths.
     """
-    tl = _visit_positions(sessions, leads)
+    # Most visitors leave no lead; their visits are not carried along.
+    converted = leads.where(F.col("visitor_id").isNotNull()).select("visitor_id").distinct()
+    tl = _visit_positions(sessions.join(converted, "visitor_id", "left_semi"), leads)
     visits = tl.where(F.col("_kind") == 0).select(
         "visitor_id", "_pos", F.coalesce("source", F.lit(NO_SOURCE)).alias("_src"))
     prev = visits.select("visitor_id", (F.col("_pos") + 1).alias("_pos"), F.col("_src").alias("_prev"))
@@ -288,6 +291,9 @@ def _removal_credit(steps: pd.DataFrame) -> pd.DataFrame:
     channels = sorted(touches["target"].unique())
     number = {name: i for i, name in enumerate(channels)}
     size = len(channels)
+    if size > MOST_CHANNELS:
+        raise ValueError(f"{size} different sources are more than the {MOST_CHANNELS} that one task can hold; "
+                         "clean the source tags first")
     # The last row is the start; the last two columns are a lead and an open end.
     moves = np.zeros((size + 1, size + 2))
     rows = [number.get(name, size) for name in steps["origin"]]

@@ -33,6 +33,12 @@ def visits_by_source(sessions: DataFrame, grain: str = "day") -> DataFrame:
             .select("source", "visits_count", "visit_date"))
 
 
+def coarser_visits(daily: DataFrame, grain: str) -> DataFrame:
+    """``visits_by_source`` per ``week`` or ``month``, summed up from its daily rows."""
+    return (daily.groupBy("source", GRAINS[grain]("visit_date").alias("visit_date"))
+            .agg(F.sum("visits_count").alias("visits_count")).select("source", "visits_count", "visit_date"))
+
+
 def daily_leads(leads: DataFrame) -> DataFrame:
     """Leads created per calendar day, attributed or not."""
     return (leads.groupBy(day_of("created_at").alias("created_date"))

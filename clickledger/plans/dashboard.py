@@ -108,12 +108,13 @@ def dashboard_reports(sessions: DataFrame, leads: DataFrame, feeds: list[tuple[s
                       mart: DataFrame) -> dict[str, DataFrame]:
     """Every dashboard report by name, its rows in the order the dashboard shows."""
     clicks = spend.campaign_clicks_and_spend(traffic.campaign_clicks(sessions), spend.campaign_spend(feeds))
+    by_source = traffic.visits_by_source(sessions, "day")
     return {
         "daily_visits": traffic.daily_visits(sessions).orderBy("visit_date"),
         "daily_unique_visitors": traffic.daily_unique_visitors(sessions).orderBy("visit_date"),
-        "visits_by_source_daily": traffic.visits_by_source(sessions, "day").orderBy("visit_date"),
-        "visits_by_source_weekly": traffic.visits_by_source(sessions, "week").orderBy("visit_date"),
-        "visits_by_source_monthly": traffic.visits_by_source(sessions, "month").orderBy("visit_date"),
+        "visits_by_source_daily": by_source.orderBy("visit_date"),
+        "visits_by_source_weekly": traffic.coarser_visits(by_source, "week").orderBy("visit_date"),
+        "visits_by_source_monthly": traffic.coarser_visits(by_source, "month").orderBy("visit_date"),
         "daily_leads": traffic.daily_leads(leads).orderBy("created_date"),
         "funnel_conversion": economics.funnel_conversion(mart),
         "funnel_conversion_by_source": economics.funnel_conversion_by_source(mart)

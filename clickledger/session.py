@@ -52,9 +52,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
+# Folders made by this process, to be removed when it needs them no more.
+_work_dirs: list[str] = []
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}"
+    _work_dirs.append(f"{checkpoint_dir(spark).rstrip('/')}/{job}/{uuid.uuid4().hex}")
+    return _work_dirs[-1]
+
+
+def remove_work_dirs(spark: SparkSession) -> None:
+    """Delete all folders that ``new_work_dir`` named in this process.
+
+    Call it once the results are stored elsewhere: DataFrames that were returned so
+    far may still read these folders.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    while _work_dirs:
+        path = hadoop.Path(_work_dirs.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def stage(df: DataFrame, job: str) -> DataFrame:

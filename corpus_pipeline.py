@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame, which is
 stored and becomes the next stage's ``docs``.  All stages but the last return the
 columns of ``documents``.
+
+A null text counts as empty; it is in no language, so the first stage drops it.  Empty
+tables give empty results, other columns are passed on whatever their names, and rows
+that repeat both text and ``doc_id`` are one document from the second stage on.
 """
 
 from __future__ import annotations
@@ -20,7 +24,10 @@ def identified_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return exact_dedup.drop_duplicates(docs, jobs.new_digest_index(spark))
+    index = jobs.new_digest_index(spark)
+    kept = exact_dedup.drop_duplicates(docs, index)
+    index.close()
+    return kept
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import csv
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from clickledger.plans import attribution, crm, dashboard, mart, warehouse
 from clickledger.operators.crm import current_lead_state
 from clickledger.operators.mart import order_mart
+from clickledger.session import new_work_dir, remove_work_dirs
 from clickledger.sources.tables import Tables
 from tests.helpers import rows_of
 
@@ -61,6 +63,15 @@ def test_history_and_reconciled_mart_are_tables(spark, data_dir, tmp_path):
     assert all(p.name.startswith(("visit_date=", "_", ".")) for p in (tmp_path / "mart").iterdir())
 
 
+def test_work_folders_can_be_removed(spark, tmp_path):
+    other = spark.range(3)
+    path = new_work_dir(spark, "test-removal")
+    other.write.parquet(path)
+    other.write.parquet(str(tmp_path / "kept"))
+    remove_work_dirs(spark)
+    assert not Path(path.removeprefix("file:")).exists() and spark.read.parquet(str(tmp_path / "kept")).count() == 3
+
+
 def test_dashboard_holds_every_report(spark, data_dir):
     tables = str(data_dir / "sf0.001")
     counts = {r.report: r["count"] for r in
