@@ -11,13 +11,10 @@ folder of its own, so one that is repeated after a failure replaces its first at
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickledger.functions.columns import epoch_micros, is_paid, latest_first_key
 from clickledger.operators.browsing import PAUSE_SECONDS, entry_pick, session_columns
@@ -31,12 +28,15 @@ QUIET_DAYS = 7           # without a visit, after which a visitor counts as laps
 LOYAL_VISITS = 3
 CLOSING_TIME = dt.datetime(3000, 1, 1)
 CLOSING = "closing timestamp_ntz, mark string"
+# Merges the sessions of a very busy visitor within each task before they meet.
+LOCAL_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 CLICK_TIES = ("source", "medium", "campaign", "landing_page")
 
 FEED = ("lead_id string, created_at timestamp_ntz, amount long, click_time timestamp_ntz, utm_source string, "
         "utm_medium string, utm_campaign string, click_id string")
 BROWSING = ("visitor_id string, session_start timestamp_ntz, session_end timestamp_ntz, visits long, entry_source string, "
             "entry_medium string, entry_campaign string, entry_page string")
+PAUSE = "visitor_id string, last_seen timestamp_ntz, visits long, batch int"
 ALERT = "visitor_id string, last_seen timestamp_ntz, alert_at timestamp_ntz, visits long"
 
 
@@ -54,18 +54,27 @@ def _with_closing_rows(spark: SparkSession, rows: DataFrame, work: str, visitor:
     return rows.unionByName(closing, allowMissingColumns=True)
 
 
-def _send(spark: SparkSession, results: Callable[[], DataFrame], schema: str, work: str, complete: bool) -> DataFrame:
+def _send(spark: SparkSession, results: Callable[[], DataFrame], schema: str, work: str, complete: bool,
+          finish: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch) -> DataFrame:
     """Run the query to the end of its input, with a closing row if it is ``complete``, and
-    return everything sent so far."""
+    return everything sent so far.  ``finish`` turns a batch of results into what is sent."""
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/sent/batch={batch_id}")
+        finish(batch, batch_id).write.mode("overwrite").parquet(f"{work}/sent/batch={batch_id}")
 
     spark.createDataFrame([], CLOSING).write.mode("ignore").parquet(f"{work}/closing")
+    before = spark.conf.get(LOCAL_MERGE)
     for last in (False, True) if complete else (False,):
         if last:
             spark.createDataFrame([(CLOSING_TIME, ".")], CLOSING).write.mode("append").parquet(f"{work}/closing")
-        run_to_end(results().writeStream.outputMode("append").foreachBatch(store)
-                   .option("checkpointLocation", f"{work}/_checkpoint").trigger(availableNow=True).start())
+        writer = (results().writeStream.outputMode("append").foreachBatch(store)
+                  .option("checkpointLocation", f"{work}/_checkpoint").trigger(availableNow=True))
+        # A query keeps the settings that it is started with.
+        spark.conf.set(LOCAL_MERGE, "true")
+        try:
+            query = writer.start()
+        finally:
+            spark.conf.set(LOCAL_MERGE, before)
+        run_to_end(query)
     return spark.read.schema(schema).parquet(f"{work}/sent").drop("batch")
 
 
@@ -134,46 +143,43 @@ def browsing_sessions_stream(spark: SparkSession, tables_dir: str, work_dir: str
     return _send(spark, results, BROWSING, work, complete)
 
 
-def _watch(key: tuple[str], rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Follow one visitor: the state holds how often and when it was last seen, and whether it was reported."""
-    visits, last, reported = state.get if state.exists else (0, 0, False)
-    quiet = QUIET_DAYS * 86_400_000_000
-    alert = None
-    if state.hasTimedOut:
-        alert = (last, visits)
-    else:
-        # Many visits are loaded at the same moment, so only moments are kept.
-        counted = [np.unique(part["loaded"].to_numpy(), return_counts=True) for part in rows]
-        moments, counts = (np.concatenate(c) for c in zip(*counted))
-        for at in np.argsort(moments, kind="stable").tolist():
-            if visits >= LOYAL_VISITS and moments[at] - last > quiet and not alert:
-                alert = (last, visits)
-            visits, last = visits + int(counts[at]), int(moments[at])
-    if alert and not reported:
-        reported = True
-        yield pd.DataFrame({"visitor_id": [key[0]], "last_seen": [pd.Timestamp(alert[0], unit="us")],
-                            "alert_at": [pd.Timestamp(alert[0] + quiet, unit="us")], "visits": [alert[1]]})
-    state.update((visits, last, reported))
-    if visits >= LOYAL_VISITS and not reported:
-        state.setTimeoutTimestamp((last + quiet) // 1000)
+def new_alerts(pauses: DataFrame, batch_id: int) -> DataFrame:
+    """Who is reported in a batch: visitors whose visits up to a pause reach ``LOYAL_VISITS``
+    for the first time.
+
+    ``pauses`` has the last visit before every pause, with the visits since the one before.
+    """
+    history = Window.partitionBy("visitor_id").orderBy("last_seen")
+    counted = pauses.withColumn("total", F.sum("visits").over(history))
+    reached = (F.col("total") >= LOYAL_VISITS) & (F.col("total") - F.col("visits") < LOYAL_VISITS)
+    return counted.where(reached & (F.col("batch") == batch_id)).select(
+        "visitor_id", "last_seen", (F.col("last_seen") + F.make_dt_interval(F.lit(QUIET_DAYS))).alias("alert_at"),
+        F.col("total").alias("visits"))
 
 
 def lapsing_visitors(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                      files_per_trigger: int | None = None) -> DataFrame:
     """One alert for each visitor who came at least three times and then not for a week.
 
-    Time is the time at which visits are loaded, and files come in that order.  A
-    timer per visitor sends the alert as soon as any later visit shows that the week
-    is over; a visitor who comes back is not reported again.
+    Time is the time at which visits are loaded, and files come in that order.  Spark
+    keeps the visits since a visitor's last pause, with a timer that runs out as soon as
+    any later visit shows that a week is over.  Finished pauses are stored, so a visitor
+    who comes back is not reported again.
     """
     work = work_dir or new_work_dir(spark, "lapsing_visitors")
 
     def results() -> DataFrame:
+        # The week is only over when a visit is loaded after it, not at its end.
         visits = (stream_table(spark, tables_dir, "sessions", files_per_trigger)
-                  .withColumn("arrived", event_time("loaded_at")).withWatermark("arrived", "0 seconds")
-                  .dropDuplicates([*schemas.SESSIONS.fieldNames(), "arrived"])
-                  .select("visitor_id", "arrived", epoch_micros("loaded_at").alias("loaded")))
-        return visits.groupBy("visitor_id").applyInPandasWithState(
-            _watch, ALERT, "visits long, last long, reported boolean", "append", GroupStateTimeout.EventTimeTimeout)
-
-    return _send(spark, results, ALERT, work, complete=False)
+                  .withColumn("arrived", event_time("loaded_at")).withWatermark("arrived", "1 millisecond")
+                  .dropDuplicates([*schemas.SESSIONS.fieldNames(), "arrived"]))
+        return visits.groupBy("visitor_id", F.session_window("arrived", f"{QUIET_DAYS} days")).agg(
+            F.max("loaded_at").alias("last_seen"), F.count(F.lit(1)).alias("visits")).drop("session_window")
+
+    def finish(batch: DataFrame, batch_id: int) -> DataFrame:
+        batch.write.mode("overwrite").parquet(f"{work}/pauses/batch={batch_id}")
+        pauses = spark.read.schema(PAUSE).parquet(f"{work}/pauses").where(F.col("batch") <= batch_id)
+        now = pauses.where(F.col("batch") == batch_id).select("visitor_id").distinct()
+        return new_alerts(pauses.join(now, "visitor_id", "left_semi"), batch_id)
+
+    return _send(spark, results, ALERT, work, complete=False, finish=finish)
