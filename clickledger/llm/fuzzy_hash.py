@@ -12,18 +12,23 @@ block size that both have.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType
 
+from clickledger.llm.batches import by_text_size
 from clickledger.session import stage
 
 ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 SIGNATURE_LENGTH = 64
 MIN_BLOCK = 3
 WINDOW = 7
+TEXT_BYTES = 1_000_000  # of text turned into fingerprints at a time, about
 SHARED_RUN = 7  # equal characters in a row that alike signatures must have
 
 
@@ -115,12 +120,6 @@ def fingerprint_likeness(a: list[str | None], b: list[str | None]) -> np.ndarray
     return likeness
 
 
-@F.pandas_udf(StringType())
-def document_fingerprint(text: pd.Series) -> pd.Series:
-    """Fingerprint column of a text column; null text counts as empty."""
-    return text.fillna("").map(fuzzy_hash)
-
-
 @F.pandas_udf(DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """Likeness column of two fingerprint columns; 0 if either is null."""
@@ -135,11 +134,20 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     per input row; null texts count as empty.  The fingerprints are stored once, and
     only they are joined.  ``near_next`` is 0 if no document has the id ``next_id``.
     """
+    carried = ["doc_id", "next_id", "n_chars", "edited_sha256"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches, max_bytes=TEXT_BYTES):
+            prints = [pa.array(map(fuzzy_hash, batch.column(c).to_pylist()), pa.string()) for c in ("text", "edited_text")]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, carried), *prints],
+                                             [*carried, "fingerprint", "edited_fingerprint"])
+
     text, edited = F.coalesce("text", F.lit("")), F.coalesce("edited_text", F.lit(""))
-    prints = stage(docs.select("doc_id", "next_id", F.length(text).cast("long").alias("n_chars"),
-                               F.sha2(edited, 256).alias("edited_sha256"),
-                               document_fingerprint(text).alias("fingerprint"),
-                               document_fingerprint(edited).alias("edited_fingerprint")), "fingerprints")
+    ids = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", F.col("next_id").cast(ids), F.length(text).cast("long").alias("n_chars"),
+                       F.sha2(edited, 256).alias("edited_sha256"), text.alias("text"), edited.alias("edited_text"))
+    prints = stage(rows.mapInArrow(run, f"doc_id {ids}, next_id {ids}, n_chars bigint, edited_sha256 string, "
+                                        "fingerprint string, edited_fingerprint string"), "fingerprints")
     following = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     return prints.join(following.dropDuplicates(["next_id"]), "next_id", "left").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
