@@ -54,16 +54,19 @@ def _with_closing_rows(spark: SparkSession, rows: DataFrame, work: str, visitor:
     return rows.unionByName(closing, allowMissingColumns=True)
 
 
-def _send(spark: SparkSession, results: Callable[[], DataFrame], schema: str, work: str, complete: bool,
+def _send(spark: SparkSession, results: Callable[[], DataFrame], schema: str, work: str, complete: bool, in_steps: bool,
           finish: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch) -> DataFrame:
     """Run the query to the end of its input, with a closing row if it is ``complete``, and
-    return everything sent so far.  ``finish`` turns a batch of results into what is sent."""
+    return everything sent so far.  ``in_steps`` tells that not all files are read at once;
+    ``finish`` turns a batch of results into what is sent."""
     def store(batch: DataFrame, batch_id: int) -> None:
         finish(batch, batch_id).write.mode("overwrite").parquet(f"{work}/sent/batch={batch_id}")
 
     spark.createDataFrame([], CLOSING).write.mode("ignore").parquet(f"{work}/closing")
     before = spark.conf.get(LOCAL_MERGE)
-    for last in (False, True) if complete else (False,):
+    # Rows read together with the closing row are still in time.  Files that are read one
+    # after another would not be, so they come first.
+    for last in [*([False] if in_steps or not complete else []), *([True] if complete else [])]:
         if last:
             spark.createDataFrame([(CLOSING_TIME, ".")], CLOSING).write.mode("append").parquet(f"{work}/closing")
         writer = (results().writeStream.outputMode("append").foreachBatch(store)
@@ -119,7 +122,7 @@ def conversion_feed(spark: SparkSession, tables_dir: str, work_dir: str | None =
                         *[F.col(f"click.{c}").alias(f"utm_{c}") for c in CLICK_TIES[:3]],
                         click_id("click.landing_page").alias("click_id")))
 
-    return _send(spark, results, FEED, work, complete)
+    return _send(spark, results, FEED, work, complete, bool(files_per_trigger))
 
 
 def browsing_sessions_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -140,7 +143,7 @@ def browsing_sessions_stream(spark: SparkSession, tables_dir: str, work_dir: str
             F.count(F.lit(1)).alias("visits"), entry_pick())
         return session_columns(found)
 
-    return _send(spark, results, BROWSING, work, complete)
+    return _send(spark, results, BROWSING, work, complete, bool(files_per_trigger))
 
 
 def new_alerts(pauses: DataFrame, batch_id: int) -> DataFrame:
@@ -182,4 +185,4 @@ def lapsing_visitors(spark: SparkSession, tables_dir: str, work_dir: str | None
         now = pauses.where(F.col("batch") == batch_id).select("visitor_id").distinct()
         return new_alerts(pauses.join(now, "visitor_id", "left_semi"), batch_id)
 
-    return _send(spark, results, ALERT, work, complete=False, finish=finish)
+    return _send(spark, results, ALERT, work, False, bool(files_per_trigger), finish)
