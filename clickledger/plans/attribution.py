@@ -10,19 +10,34 @@ from pyspark.sql import functions as F
 from clickledger.functions.columns import is_sale
 from clickledger.operators import attribution as A
 from clickledger.operators import lag
+from clickledger.session import new_work_dir, stage
+from clickledger.sources.sinks import export_csv, store_table
 from clickledger.sources.tables import Tables
 
 
-def lead_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lead_attribution(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Every lead with the latest paid visit of its visitor at or before it,
-    plus one row for the latest paid visit that precedes no lead."""
+    plus one row for the latest paid visit that precedes no lead.
+
+    They are written as a table to ``table_path``, replacing an earlier one.
+    """
     t = Tables(spark, tables_dir)
-    return A.last_paid_click_by_lead(t.sessions, t.leads)
+    return store_table(A.last_paid_click_by_lead(t.sessions, t.leads), table_path or new_work_dir(spark, "lead_attribution"))
+
 
+def export_top_leads(by_lead: DataFrame, path: str, n: int = 10) -> DataFrame:
+    """Write the ``n`` largest attributed deals, in order, as CSV to ``path`` and return them."""
+    # Ordering the few stored rows again costs less than finding them twice.
+    top = A.top_attributed_leads(stage(A.top_attributed_leads(by_lead, n), "top-leads"), n)
+    export_csv(top, path)
+    return top
 
-def top_paid_click_leads(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The ten largest attributed deals with the paid click that brought them."""
-    return A.top_attributed_leads(lead_attribution(spark, tables_dir), n)
+
+def top_paid_click_leads(spark: SparkSession, tables_dir: str, n: int = 10, export_path: str | None = None) -> DataFrame:
+    """The ten largest attributed deals with the paid click that brought them, exported to ``export_path``."""
+    t = Tables(spark, tables_dir)
+    return export_top_leads(A.last_paid_click_by_lead(t.sessions, t.leads),
+                            export_path or new_work_dir(spark, "top_paid_click_leads"), n)
 
 
 def visitor_last_paid_click(spark: SparkSession, tables_dir: str) -> DataFrame:

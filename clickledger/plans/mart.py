@@ -9,7 +9,7 @@ from clickledger.operators import attribution as A
 from clickledger.operators import mart as M
 from clickledger.operators.quality import bot_visitor_ids
 from clickledger.session import new_work_dir
-from clickledger.sources.sinks import store_table
+from clickledger.sources.sinks import export_csv, store_table
 from clickledger.sources.tables import Tables
 
 
@@ -31,9 +31,20 @@ def build_mart(t: Tables, sessions: DataFrame | None = None, leads: DataFrame |
     return M.campaign_mart(funnel, M.daily_ad_spend(t.ad_feeds()))
 
 
-def campaign_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily campaign performance: attributed funnel with ad spend attached."""
-    return build_mart(Tables(spark, tables_dir))
+def publish_mart(mart: DataFrame, out_dir: str) -> DataFrame:
+    """Write the mart by visit day to ``tables/campaign_mart`` and, in report order, as CSV
+    to ``exports/campaign_mart``, replacing earlier ones.  Returns the stored table."""
+    stored = store_table(mart, f"{out_dir}/tables/campaign_mart", ["visit_date"])
+    export_csv(M.order_mart(stored), f"{out_dir}/exports/campaign_mart")
+    return stored
+
+
+def campaign_mart(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily campaign performance: attributed funnel with ad spend attached.
+
+    The mart is stored and exported under ``out_dir``.
+    """
+    return publish_mart(build_mart(Tables(spark, tables_dir)), out_dir or new_work_dir(spark, "campaign_mart"))
 
 
 def campaign_mart_reconciled(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

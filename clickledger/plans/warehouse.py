@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.operators import attribution as A
-from clickledger.operators import crm, ingest
+from clickledger.operators import crm
 from clickledger.operators import mart as M
+from clickledger.plans.attribution import export_top_leads
 from clickledger.plans.dashboard import dashboard_reports
+from clickledger.plans.ingest import store_ad_spend, store_visits
+from clickledger.plans.mart import publish_mart
 from clickledger.session import new_work_dir
-from clickledger.sources.sinks import export_csv, store_table, write_table
+from clickledger.sources.sinks import store_table, write_table
 from clickledger.sources.tables import AD_FEEDS, Tables
 
 
@@ -27,19 +30,15 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
     ``table_name, rows_written, rows_quarantined, money_total``.
     """
     raw, tables = Tables(spark, tables_dir), f"{out_dir}/tables"
-    visits = store_table(ingest.clean_sessions(raw.sessions), f"{tables}/sessions_ingest", ["visit_day"])
-    spend = store_table(ingest.clean_ad_spend(raw.ad_feeds()), f"{tables}/ad_spend_ingest", ["campaign_date"])
+    visits, bad_visits = store_visits(raw.sessions, out_dir)
+    spend, bad_spend = store_ad_spend(raw.ad_feeds(), out_dir)
     leads = store_table(crm.current_lead_state(raw.leads, raw.lead_changes), f"{tables}/leads_upsert")
-    bad_visits = store_table(ingest.quarantined_sessions(raw.sessions), f"{out_dir}/quarantine/sessions")
-    bad_spend = store_table(ingest.quarantined_ad_spend(raw.ad_feeds()), f"{out_dir}/quarantine/ad_spend")
 
     feeds = [(name, spend.where(F.col("feed") == name).drop("feed")) for name, _ in AD_FEEDS]
     credited = store_table(A.last_paid_click_by_lead(visits, leads), f"{tables}/lead_attribution")
     funnel = M.daily_campaign_funnel(A.last_paid_click_by_visitor(visits, leads))
-    mart = store_table(M.campaign_mart(funnel, M.daily_ad_spend(feeds)), f"{tables}/campaign_mart", ["visit_date"])
-
-    export_csv(M.order_mart(mart), f"{out_dir}/exports/campaign_mart")
-    export_csv(A.top_attributed_leads(credited), f"{out_dir}/exports/top_paid_click_leads")
+    mart = publish_mart(M.campaign_mart(funnel, M.daily_ad_spend(feeds)), out_dir)
+    export_top_leads(credited, f"{out_dir}/exports/top_paid_click_leads")
     for name, report in dashboard_reports(visits, leads, feeds, mart).items():
         write_table(report, f"{out_dir}/reports/{name}")
 

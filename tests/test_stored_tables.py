@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from clickledger.plans import attribution, crm, dashboard, mart, warehouse
+from clickledger.plans import attribution, crm, dashboard, ingest, mart, warehouse
 from clickledger.operators.crm import current_lead_state
 from clickledger.operators.mart import order_mart
 from clickledger.session import new_work_dir, remove_work_dirs
@@ -63,6 +63,25 @@ def test_history_and_reconciled_mart_are_tables(spark, data_dir, tmp_path):
     assert all(p.name.startswith(("visit_date=", "_", ".")) for p in (tmp_path / "mart").iterdir())
 
 
+def test_jobs_store_their_tables(spark, data_dir, tmp_path):
+    tables, out = str(data_dir / "odd"), str(tmp_path)
+    for _ in range(2):
+        visits, spend = ingest.sessions_ingest(spark, tables, out), ingest.ad_spend_ingest(spark, tables, out)
+        credited = attribution.lead_attribution(spark, tables, f"{out}/tables/lead_attribution")
+        top = attribution.top_paid_click_leads(spark, tables, export_path=f"{out}/exports/top")
+        daily = mart.campaign_mart(spark, tables, out)
+    for name, got in (("sessions_ingest", visits), ("ad_spend_ingest", spend), ("lead_attribution", credited), ("campaign_mart", daily)):
+        assert rows_of(spark.read.parquet(f"{out}/tables/{name}").select(*got.columns)) == rows_of(got)
+    bad = spark.read.parquet(f"{out}/quarantine/sessions")
+    assert bad.count() > 0 and bad.where("reason IS NULL").count() == 0
+    assert visits.count() == Tables(spark, tables).sessions.distinct().count() - bad.drop("reason").distinct().count()
+    for path, rows in (("top", top), ("campaign_mart", order_mart(daily))):
+        header, lines = exported(tmp_path / "exports" / path)
+        assert header == rows.columns and len(lines) == rows.count()
+        at = header.index("utm_campaign")
+        assert [line[at] for line in lines] == [r.utm_campaign or "" for r in rows.collect()]
+
+
 def test_work_folders_can_be_removed(spark, tmp_path):
     other = spark.range(3)
     path = new_work_dir(spark, "test-removal")
