@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.operators import models
+from clickledger.operators import models, returning
 from clickledger.sources.tables import Tables
 
 
@@ -23,3 +23,8 @@ def lead_sale_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_leads_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast of daily leads for the last fourteen days of the history."""
     return models.daily_leads_forecast(Tables(spark, tables_dir).leads)
+
+
+def returning_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each visitor, the chance that they still come and their visits to expect in the next four weeks."""
+    return returning.returning_visitors(Tables(spark, tables_dir).sessions)
