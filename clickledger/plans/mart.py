@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickledger.operators import attribution as A
 from clickledger.operators import mart as M
+from clickledger.operators import tags
 from clickledger.operators.quality import bot_visitor_ids
 from clickledger.session import new_work_dir
 from clickledger.sources.sinks import export_csv, store_table
@@ -59,6 +60,19 @@ def campaign_mart_reconciled(spark: SparkSession, tables_dir: str, table_path: s
     return store_table(mart, table_path or new_work_dir(spark, "campaign_mart_reconciled"), ["visit_date"])
 
 
+def campaign_mart_unified_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reconciled mart with one spelling per tag, so that spend meets its visitors.
+
+    Case and white space are no difference, and a campaign of the ad feeds that no visit
+    carries counts for the visit tag it is a misspelling of.
+    """
+    t = Tables(spark, tables_dir)
+    sessions = tags.clean_tags(t.sessions, A.VISIT_TIES)
+    spend = M.merged_ad_spend([(name, tags.clean_tags(feed, M.UTM)) for name, feed in t.ad_feeds()])
+    funnel = M.daily_campaign_funnel(A.last_paid_click_by_visitor(sessions, t.leads))
+    return M.reconciled_mart(funnel, tags.corrected_spend(spend, tags.campaign_corrections(sessions, spend)))
+
+
 def campaign_mart_without_bots(spark: SparkSession, tables_dir: str, limit: int = 50) -> DataFrame:
     """The mart after removing visitors with an inhuman daily visit count."""
     t = Tables(spark, tables_dir)
