@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.columns import is_paid
 from clickledger.operators import tags
-from clickledger.operators.quality import normalized_tag
 from clickledger.plans import mart
 from clickledger.sources import schemas
 from clickledger.sources.tables import Tables
@@ -49,9 +48,9 @@ def test_nothing_is_lost_and_more_spend_is_matched(spark, data_dir, folder):
 
 
 def test_corrections_are_the_nearest_tags(spark, data_dir):
-    t = Tables(spark, str(data_dir / "sf0.01"))
-    visits = tags.clean_tags(t.sessions, ("campaign",))
-    spend = tags.clean_tags(t.vk_ads.unionByName(t.ya_ads), ("utm_campaign",))
+    visits = tags.clean_tags(Tables(spark, str(data_dir / "sf0.01")).sessions, ("campaign",))
+    # Misspelt on purpose: the third letter is missing.
+    spend = visits.select(F.concat(F.substring("campaign", 1, 2), F.substring("campaign", 4, 100)).alias("utm_campaign"))
     clicks = {r.campaign: r["count"] for r in visits.groupBy("campaign").count().collect() if r.campaign}
     wanted = {r.utm_campaign for r in spend.select("utm_campaign").distinct().collect()} - {None} - clicks.keys()
     pairs = spark.createDataFrame([(w, k, c) for w in wanted for k, c in clicks.items()], "wanted string, known string, clicks long")
