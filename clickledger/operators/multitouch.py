@@ -26,7 +26,7 @@ from clickledger.functions.columns import (
     earliest_first_key, epoch_micros, is_sale, latest_first_key, null_last_key,
 )
 from clickledger.operators.attribution import paid_visits
-from clickledger.operators.timeline import DEFAULT_BUCKET_SECONDS, bucket_of, running_sum
+from clickledger.operators.timeline import DEFAULT_BUCKET_SECONDS, bucket_of
 
 TAGS = ("source", "medium", "campaign")
 OUT_TAGS = ("utm_source", "utm_medium", "utm_campaign")
@@ -222,39 +222,49 @@ NO_SOURCE = "(none)"
 MOST_CHANNELS = 5000  # in the matrix of a Markov chain, which then takes 200 MB
 
 
-def _visit_positions(sessions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Distinct timed visits (``_kind`` 0) with their 1-based position ``_pos`` in
-    the visitor's history, and leads (``_kind`` 1) with their number of visits."""
-    visits = sessions.where(F.col("visit_date").isNotNull() & F.col("visitor_id").isNotNull()).distinct().select(
-        "visitor_id", F.col("visit_date").alias("_ts"), F.lit(0).alias("_kind"), *TAGS, F.lit(1).alias("_one"))
+def _source_changes(sessions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Leads (``_kind`` 1), and the visits (``_kind`` 0) whose source ``_src`` differs from
+    that of the visitor's visit before, each with the number ``_pos`` of visits up to it.
+
+    Visits are compared within their bucket.  Only one row per bucket, with its number
+    of visits and last source, is then taken along the visitor's history.
+    """
+    visits = sessions.where(F.col("visit_date").isNotNull() & F.col("visitor_id").isNotNull()).withColumns(
+        {"_ts": F.col("visit_date"), "_kind": F.lit(0)})
     created = leads.where(F.col("visitor_id").isNotNull()).select(
-        "visitor_id", F.col("created_at").alias("_ts"), F.lit(1).alias("_kind"), "lead_id", F.lit(0).alias("_one"))
-    order = [F.col("_kind"), *[part for tag in TAGS for part in null_last_key(tag)]]
-    return running_sum(visits.unionByName(created, allowMissingColumns=True), "visitor_id", "_ts", order, "_one", "_pos")
+        "visitor_id", F.col("created_at").alias("_ts"), F.lit(1).alias("_kind"), "lead_id")
+    rows = (visits.unionByName(created, allowMissingColumns=True).withColumn("_bucket", bucket_of(F.col("_ts")))
+            .repartition("visitor_id", "_bucket").distinct()
+            .withColumn("_src", F.when(is_touch(), F.coalesce("source", F.lit(NO_SOURCE)))))
+    in_bucket = Window.partitionBy("visitor_id", "_bucket").orderBy(
+        "_ts", "_kind", *[part for tag in TAGS for part in null_last_key(tag)])
+    rows = rows.select("visitor_id", "_bucket", "_kind", "lead_id", "_src",
+                       F.count("_src").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)).alias("_pos"),
+                       F.last("_src", ignorenulls=True).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    earlier = Window.partitionBy("visitor_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy("visitor_id", "_bucket").agg(F.max(F.when(is_touch(), F.struct("_pos", "_src"))).alias("_end"))
+               .select("visitor_id", "_bucket", F.coalesce(F.sum("_end._pos").over(earlier), F.lit(0)).alias("_earlier"),
+                       F.last("_end._src", ignorenulls=True).over(earlier).alias("_carried")))
+    differs = is_lead() | ~F.equal_null("_before", "_src")
+    return (rows.where(differs).join(carried, ["visitor_id", "_bucket"])
+            .withColumns({"_pos": F.col("_pos") + F.col("_earlier"), "_before": F.coalesce("_before", "_carried")})
+            .where(differs).select("visitor_id", "_kind", "lead_id", "_src", "_pos"))
 
 
 def conversion_paths(sessions: DataFrame, leads: DataFrame) -> DataFrame:
     """Per lead: the run-collapsed sequence of sources of its visitor's timed
     visits (any medium) at or before the lead, and the number of those visits.
 
-    Visit positions come from the bucketed running count; a run starts where a
-    visit's source differs from the visit one position earlier (a one-to-one
-    join on (visitor, position)).  Each lead then takes the runs starting at or
-    before its visit count, so the work is the size of the output paths.
+    Each lead takes the changes of source up to its own place in the visitor's
+    history, so the work is the size of the output paths.
     """
     # Most visitors leave no lead; their visits are not carried along.
     converted = leads.where(F.col("visitor_id").isNotNull()).select("visitor_id").distinct()
-    tl = _visit_positions(sessions.join(converted, "visitor_id", "left_semi"), leads)
-    visits = tl.where(F.col("_kind") == 0).select(
-        "visitor_id", "_pos", F.coalesce("source", F.lit(NO_SOURCE)).alias("_src"))
-    prev = visits.select("visitor_id", (F.col("_pos") + 1).alias("_pos"), F.col("_src").alias("_prev"))
-    runs = (visits.join(prev, ["visitor_id", "_pos"], "left")
-            .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("_src")))
-            .select("visitor_id", F.col("_pos").alias("_start"), "_src"))
-    lead_rows = tl.where((F.col("_kind") == 1) & (F.col("_pos") > 0)).select("visitor_id", "lead_id", "_pos")
-    paths = (lead_rows.join(runs, (lead_rows["visitor_id"] == runs["visitor_id"]) & (runs["_start"] <= lead_rows["_pos"]))
-             .groupBy("lead_id", "_pos")
-             .agg(F.array_sort(F.collect_list(F.struct("_start", "_src"))).alias("_runs")))
+    changes = _source_changes(sessions.join(converted, "visitor_id", "left_semi"), leads)
+    runs = changes.where(is_touch()).select(F.col("visitor_id").alias("_visitor"), F.col("_pos").alias("_start"), "_src")
+    paths = (changes.where(is_lead() & (F.col("_pos") > 0)).drop("_src")
+             .join(runs, (F.col("visitor_id") == F.col("_visitor")) & (F.col("_start") <= F.col("_pos")))
+             .groupBy("lead_id", "_pos").agg(F.array_sort(F.collect_list(F.struct("_start", "_src"))).alias("_runs")))
     return paths.select("lead_id", F.transform("_runs", lambda r: r["_src"]).alias("path"),
                         F.col("_pos").cast("int").alias("touches"))
 

@@ -51,30 +51,3 @@ def running_min_before(events: DataFrame, key: str, ts: str, order: list[Column]
     return (e.join(carry, [key, "_bucket"])
             .withColumn(out, F.least("_within", "_carry"))
             .drop("_bucket", "_within", "_carry"))
-
-
-def running_sum(events: DataFrame, key: str, ts: str, order: list[Column], value: str, out: str,
-                reverse: bool = False, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                num_partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over rows of the same ``key`` up to and
-    including each row in ``(ts, *order)`` order; with ``reverse`` the sum runs
-    from each row to the end of the key's history instead."""
-    e = events.withColumn("_bucket", bucket_of(F.col(ts), bucket_seconds))
-    parts = [num_partitions] if num_partitions else []
-    e = e.repartition(*parts, key, "_bucket")
-    sort = [F.col(ts), *order]
-    if reverse:
-        sort = [c.desc() for c in sort]
-        bucket_order = F.col("_bucket").desc()
-    else:
-        bucket_order = F.col("_bucket").asc()
-    within = Window.partitionBy(key, "_bucket").orderBy(*sort) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    e = e.withColumn("_within", F.sum(value).over(within))
-    carry = (e.groupBy(key, "_bucket").agg(F.sum(value).alias("_bucket_sum"))
-             .withColumn("_carry", F.sum("_bucket_sum").over(
-                 Window.partitionBy(key).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)))
-             .select(key, "_bucket", "_carry"))
-    return (e.join(carry, [key, "_bucket"])
-            .withColumn(out, F.coalesce(F.col("_within"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0)))
-            .drop("_bucket", "_within", "_carry"))
