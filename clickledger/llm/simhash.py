@@ -10,6 +10,11 @@ within ``max_bits`` of a shard's boundary is also sent there as a query.  Within
 shard a local tree prunes branches by the triangle inequality, so every linked
 pair is found exactly.  Equal fingerprints enter the search once, and a shard
 returns a spanning forest of its links instead of all pairs of a group.
+
+Fingerprints of unlike texts are nearly random, so many lie near a boundary.  At three
+bits each one goes to about 6 shards when there are a million different fingerprints, to
+30 at 17 million, 70 at 67 million and 110 at 270 million.  A shard then receives some
+seven million rows, which is about as far as the search should be taken in one piece.
 """
 
 from __future__ import annotations
