@@ -132,11 +132,13 @@ def latest_visit_per_lead(visits: DataFrame, leads: DataFrame,
     before a lead at the same instant.  Returns the lead columns plus a struct
     ``visit`` holding ``payload`` (NULL when no visit qualifies).
     """
-    v = (visits.where(F.col("visit_date").isNotNull() & F.col("visitor_id").isNotNull())
+    ld = leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
+    # Most visitors never leave a lead; their visits need not be sorted into timelines.
+    v = (visits.where(F.col("visit_date").isNotNull())
+         .join(ld.select("visitor_id").distinct().hint("shuffle_hash"), "visitor_id", "left_semi")
          .select(F.col("visitor_id").alias("_key"), F.col("visit_date").alias("_ts"),
                  F.lit(0).alias("_kind"), _visit_pick(ties, payload).alias("_pick"),
                  F.lit(None).cast("string").alias("_lead")))
-    ld = leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
     lt = ld.select(F.col("visitor_id").alias("_key"), F.col("created_at").alias("_ts"),
                    F.lit(1).alias("_kind"), F.lit(None).cast(v.schema["_pick"].dataType).alias("_pick"),
                    F.col("lead_id").alias("_lead"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from clickledger.plans import dashboard, reference_sql
+from clickledger.sources import schemas
 from clickledger.streaming import feeds
 from tests.helpers import duckdb_rows, rows_of
 
@@ -46,6 +49,22 @@ def test_feeds_send_everything_once(spark, arrivals, tmp_path, name):
     assert rows_of(job(spark, tables, str(tmp_path / "work"))) == sent[-1]
 
 
+def test_clicks_of_a_busy_visitor_do_not_wait_in_memory(spark, tmp_path):
+    start, tables, work = dt.datetime(2023, 7, 1), str(tmp_path / "tables"), str(tmp_path / "work")
+    times = [start + dt.timedelta(minutes=m) for m in range(2000)]
+    spark.createDataFrame([("busy", t, f"http://a.example/?clid={n}", "vk", "cpc", None, None, t) for n, t in enumerate(times)],
+                          schemas.SESSIONS).write.parquet(f"{tables}/sessions.parquet")
+    spark.createDataFrame([(str(n), "busy", times[n] + dt.timedelta(seconds=30), n, None, None, None, times[n])
+                           for n in (0, 700, 1999)], schemas.LEADS).write.parquet(f"{tables}/leads.parquet")
+    assert feeds.conversion_feed(spark, tables, work, complete=False).count() == 0
+    # Only the leads wait for clicks that may still arrive; no join keeps the clicks.
+    kept = spark.read.format("state-metadata").load(f"{work}/_checkpoint").select("operatorName").collect()
+    assert [r.operatorName for r in kept] == ["stateStoreSave"]
+    assert spark.read.format("statestore").load(f"{work}/_checkpoint").count() == 3
+    sent = feeds.conversion_feed(spark, tables, work).select("lead_id", "click_time", "click_id").collect()
+    assert sorted(map(tuple, sent)) == [(str(n), times[n], str(n)) for n in (0, 1999, 700)]
+
+
 def test_click_ids(spark):
     pages = {"http://a.example/?x=1&clid=a%20b&clid=c#clid=d": "a%20b", "http://a.example/?clid=&clid=c": None,
              "http://a.example/clid=1": None, "http://a.example/?xclid=1": None, "http://a.example/#?clid=1": None, None: None}
