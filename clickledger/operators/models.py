@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.columns import (
@@ -19,10 +19,15 @@ from clickledger.functions.columns import (
 from clickledger.operators.attribution import last_paid_click_by_lead
 from clickledger.operators.crm import daily_lead_series
 from clickledger.operators.quality import normalized_tag
+from clickledger.session import stage
 
 
-def _probability(model_input: DataFrame, train: DataFrame, categorical: list[str], numeric: list[str],
+def _probability(data: DataFrame, scored: Column, trained: Column, categorical: list[str], numeric: list[str],
                  label: str, out: str, keep: list[str]) -> DataFrame:
+    """Fit on the ``trained`` rows of ``data`` and score the ``scored`` ones."""
+    # Every stage of the fit reads its rows again, so the features are computed once and stored.
+    data = stage(data.select(*keep, label, *categorical, *numeric, scored.alias("_scored"), trained.alias("_trained")),
+                 "features")
     stages = []
     encoded = []
     for c in categorical:
@@ -34,9 +39,8 @@ def _probability(model_input: DataFrame, train: DataFrame, categorical: list[str
     stages += [VectorAssembler(inputCols=[*numeric, *encoded], outputCol="_raw", handleInvalid="keep"),
                StandardScaler(inputCol="_raw", outputCol="features"),
                LogisticRegression(labelCol=label, featuresCol="features", regParam=0.01, maxIter=50)]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(model_input)
-    return scored.select(*keep, vector_to_array("probability")[1].alias(out))
+    model = Pipeline(stages=stages).fit(data.where("_trained"))
+    return model.transform(data.where("_scored")).select(*keep, vector_to_array("probability")[1].alias(out))
 
 
 def visitor_features(sessions: DataFrame) -> DataFrame:
@@ -71,7 +75,7 @@ def visitor_lead_propensity(sessions: DataFrame, leads: DataFrame,
     numeric = [c for c in feats.columns if c != "visitor_id"]
     for c in numeric:
         data = data.withColumn(c, F.log1p(F.col(c).cast("double")))
-    return _probability(data, data.where(~F.col("_holdout")), [], numeric, "label",
+    return _probability(data, F.lit(True), ~F.col("_holdout"), [], numeric, "label",
                         "lead_probability", ["visitor_id"])
 
 
@@ -104,11 +108,10 @@ def lead_sale_propensity(sessions: DataFrame, leads: DataFrame, holdout_days: in
             .withColumn("has_click", F.col("_click_lag_hours").isNotNull().cast("double"))
             .withColumn("click_lag", F.log1p(F.coalesce("_click_lag_hours", F.lit(0.0))))
             .withColumn("has_visitor", F.col("visitor_id").isNotNull().cast("double")))
-    train = data.where(~F.col("_holdout") & F.col("label").isNotNull())
-    scored = _probability(data.where(F.col("_holdout")), train, ["format", "click_source", "click_medium"],
-                          ["weekday", "hour", "has_click", "click_lag", "has_visitor"], "label",
-                          "sale_probability", ["lead_id"])
-    return scored
+    return _probability(data, F.col("_holdout"), ~F.col("_holdout") & F.col("label").isNotNull(),
+                        ["format", "click_source", "click_medium"],
+                        ["weekday", "hour", "has_click", "click_lag", "has_visitor"], "label",
+                        "sale_probability", ["lead_id"])
 
 
 def daily_leads_forecast(leads: DataFrame, horizon: int = 14, half_life_days: float = 14.0) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from clickledger.operators import models as operators
 from clickledger.operators.crm import daily_lead_series
 from clickledger.plans import models
+from clickledger.sources import schemas
 from clickledger.sources.tables import Tables
 
 
@@ -39,6 +43,25 @@ def test_sale_propensity_on_held_out_leads(spark, tables_dir):
     assert auc >= 0.58
 
 
+@pytest.mark.parametrize("model", [operators.visitor_lead_propensity, operators.lead_sale_propensity])
+def test_fits_do_not_read_the_visits_again(spark, model):
+    start, read = dt.datetime(2023, 6, 1), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    days = [start + dt.timedelta(days=n) for n in range(60)]
+    visits = spark.createDataFrame([(f"{n:02}", t, None, "vk", "cpc", None, None, t) for n, t in enumerate(days)], schemas.SESSIONS)
+    leads = spark.createDataFrame([(str(n), f"{n:02}", t, None, None, 142 + n // 2 % 2, None, t)
+                                   for n, t in enumerate(days) if n % 2], schemas.LEADS)
+    scores = model(visits.mapInArrow(counted, schemas.SESSIONS), leads).collect()
+    assert len(scores) == (60 if model is operators.visitor_lead_propensity else 15)
+    # The timelines of leads take two reads, whatever the number of steps in the fit.
+    assert read.value == (60 if model is operators.visitor_lead_propensity else 120)
+
+
 def test_forecast_error_on_the_last_two_weeks(spark, tables_dir):
     forecast = models.daily_leads_forecast(spark, tables_dir)
     actual = daily_lead_series(Tables(spark, tables_dir).leads)
