@@ -134,8 +134,9 @@ def latest_visit_per_lead(visits: DataFrame, leads: DataFrame,
     """
     ld = leads.where(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
     # Most visitors never leave a lead; their visits need not be sorted into timelines.
+    # A plain hash join of shuffled rows is one that Spark can split for a very busy visitor.
     v = (visits.where(F.col("visit_date").isNotNull())
-         .join(ld.select("visitor_id").distinct().hint("shuffle_hash"), "visitor_id", "left_semi")
+         .join(ld.select("visitor_id").hint("shuffle_hash"), "visitor_id", "left_semi")
          .select(F.col("visitor_id").alias("_key"), F.col("visit_date").alias("_ts"),
                  F.lit(0).alias("_kind"), _visit_pick(ties, payload).alias("_pick"),
                  F.lit(None).cast("string").alias("_lead")))
